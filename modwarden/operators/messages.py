@@ -82,7 +82,8 @@ def decode_comments(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(~F.col("_utf8"), "bad_utf8")
         .when(F.col("_v").isNull() | ~_ends_like_value(F.col("_text"), F.col("_v"), m), "bad_json")
         .when(m.isNull(), "not_object")
-        .when(F.schema_of_variant(F.try_element_at(m, F.lit("text"))) != "STRING", "no_text")
+        .when(~F.coalesce(F.schema_of_variant(F.try_element_at(m, F.lit("text"))) == "STRING", F.lit(False)),
+              "no_text")
     )
     ok = error.isNull()
     known = F.array(*[F.lit(f) for f in COMMENT_FIELDS])

@@ -133,3 +133,81 @@ def search_video_rankings(responses: DataFrame) -> DataFrame:
         F.countDistinct("keyword").alias("keywords"),
         F.min("fetched_at").alias("first_seen"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the search jobs.
+_WS_CLASS = "[\\x{9}-\\x{D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_NORMALIZED_KEYWORD_SQL = f"lower(trim(regexp_replace(keyword, '{_WS_CLASS}+', ' ', 'g')))"
+
+SEARCH_HITS_SQL = """
+SELECT search_id, keyword, fetched_at, CAST(i - 1 AS INTEGER) AS rank,
+       items[i].id.kind AS kind, items[i].id.videoId AS video_id,
+       items[i].id.playlistId AS playlist_id, items[i].id.channelId AS channel_id,
+       items[i].snippet.title AS title, items[i].snippet.description AS description,
+       items[i].snippet.thumbnails."default".url AS thumbnail_url
+FROM (SELECT *, generate_subscripts(items, 1) AS i FROM search_responses)
+"""
+
+READ_SEARCH_RESULTS_SQL = f"""
+SELECT search_id, keyword, rank, kind, video_id, playlist_id, channel_id, title, description, thumbnail_url
+FROM ({SEARCH_HITS_SQL})
+"""
+
+SPLIT_SEARCH_RESULTS_SQL = f"""
+SELECT search_id, keyword, rank, kind,
+       CASE kind WHEN 'youtube#video' THEN video_id WHEN 'youtube#playlist' THEN playlist_id
+                 ELSE channel_id END AS id,
+       title, description, thumbnail_url AS url
+FROM ({SEARCH_HITS_SQL})
+WHERE kind IN ('youtube#video', 'youtube#playlist', 'youtube#channel')
+"""
+
+COUNT_SEARCH_KINDS_SQL = f"""
+SELECT s.search_id, s.keyword,
+       CAST(count_if(h.kind = 'youtube#video') AS BIGINT) AS videos,
+       CAST(count_if(h.kind = 'youtube#playlist') AS BIGINT) AS playlists,
+       CAST(count_if(h.kind = 'youtube#channel') AS BIGINT) AS channels
+FROM search_responses s LEFT JOIN ({SEARCH_HITS_SQL}) h ON h.search_id = s.search_id
+GROUP BY s.search_id, s.keyword
+"""
+
+_TOP_VIDEOS_SQL = f"""
+SELECT * FROM (
+  SELECT search_id, keyword, fetched_at, rank, video_id, title,
+         CAST(row_number() OVER (PARTITION BY search_id ORDER BY rank) - 1 AS INTEGER) AS video_rank
+  FROM ({SEARCH_HITS_SQL}) WHERE kind = 'youtube#video')
+WHERE video_rank < 10
+"""
+
+TAKE_TOP_VIDEOS_SQL = f"""
+SELECT search_id, keyword, video_rank, rank, video_id, title FROM ({_TOP_VIDEOS_SQL})
+"""
+
+SEARCH_KINDS_BY_KEYWORD_SQL = f"""
+WITH per_request AS ({COUNT_SEARCH_KINDS_SQL}),
+     kw AS (SELECT {_NORMALIZED_KEYWORD_SQL} AS keyword, videos, playlists, channels FROM per_request),
+     dv AS (SELECT {_NORMALIZED_KEYWORD_SQL} AS keyword, count(DISTINCT video_id) AS distinct_videos
+            FROM ({SEARCH_HITS_SQL}) WHERE kind = 'youtube#video' AND video_id IS NOT NULL GROUP BY 1)
+SELECT kw.keyword, count(*) AS searches, CAST(sum(videos) AS BIGINT) AS videos,
+       CAST(sum(playlists) AS BIGINT) AS playlists, CAST(sum(channels) AS BIGINT) AS channels,
+       CAST(coalesce(max(dv.distinct_videos), 0) AS BIGINT) AS distinct_videos
+FROM kw LEFT JOIN dv ON dv.keyword = kw.keyword
+GROUP BY kw.keyword
+"""
+
+SEARCH_VIDEO_RANKINGS_SQL = f"""
+SELECT video_id, count(DISTINCT search_id) AS searches, count(*) AS hits,
+       CAST(min(rank) AS INTEGER) AS best_rank,
+       count(DISTINCT {_NORMALIZED_KEYWORD_SQL}) AS keywords, min(fetched_at) AS first_seen
+FROM ({SEARCH_HITS_SQL})
+WHERE kind = 'youtube#video' AND video_id IS NOT NULL
+GROUP BY video_id
+"""
+
+VIDEOS_TO_CRAWL_SQL = f"""
+SELECT t.video_id, count(DISTINCT t.search_id) AS searches, min(t.fetched_at) AS first_chosen
+FROM ({_TOP_VIDEOS_SQL}) t
+WHERE t.video_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM thread_pages p WHERE p.video_id = t.video_id)
+GROUP BY t.video_id
+"""

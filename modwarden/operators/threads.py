@@ -77,3 +77,33 @@ def flatten_comment_threads(pages: DataFrame, extra: list[str] | None = None, wi
                 F.col("c.snippet.likeCount").alias("like_count")]
     return e.select(*out)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the thread flattening jobs.
+_FIELDS_SQL = """{c}.snippet.publishedAt AS timestamp, {c}.snippet.textDisplay AS text,
+       {c}.snippet.authorDisplayName AS user_name, {c}.snippet.authorChannelId.value AS user_id,
+       {c}.snippet.authorChannelUrl AS user_profile, video_id"""
+
+_THREADS_SQL = """
+SELECT page_id, video_id, CAST(i - 1 AS INTEGER) AS thread_pos, items[i] AS t
+FROM (SELECT *, generate_subscripts(items, 1) AS i FROM thread_pages)
+"""
+
+EXTRACT_TOP_LEVEL_COMMENTS_SQL = f"""
+SELECT page_id, thread_pos, {_FIELDS_SQL.format(c="t.snippet.topLevelComment")}
+FROM ({_THREADS_SQL})
+"""
+
+EXTRACT_REPLIES_SQL = f"""
+SELECT page_id, thread_pos, CAST(j AS INTEGER) AS reply_pos, {_FIELDS_SQL.format(c="t.replies.comments[j]")}
+FROM (SELECT *, generate_subscripts(t.replies.comments, 1) AS j FROM ({_THREADS_SQL})
+      WHERE t.snippet.totalReplyCount > 0 AND t.replies.comments IS NOT NULL)
+"""
+
+FLATTEN_COMMENT_THREADS_SQL = f"""
+SELECT page_id, thread_pos, 0 AS reply_pos, timestamp, text, user_name, user_id, user_profile, video_id
+FROM ({EXTRACT_TOP_LEVEL_COMMENTS_SQL})
+UNION ALL
+SELECT page_id, thread_pos, reply_pos, timestamp, text, user_name, user_id, user_profile, video_id
+FROM ({EXTRACT_REPLIES_SQL})
+"""

@@ -169,3 +169,17 @@ def repeated_comment_texts(cleaned: DataFrame, n: int = 50) -> DataFrame:
     top = groups.orderBy(F.col("messages").desc(), F.col("clean_text").asc()).limit(n)
     w = Window.orderBy(F.col("messages").desc(), F.col("clean_text").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "clean_text", "messages", "users")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the delivery reports.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT message_id, count(*) AS deliveries, min(publish_time) AS publish_time
+FROM comment_messages GROUP BY message_id HAVING count(*) > 1
+"""
+
+REPUBLISHED_COMMENTS_SQL = """
+SELECT min(message_id) AS first_message_id, count(*) AS copies,
+       min(publish_time) AS first_publish, max(publish_time) AS last_publish
+FROM (SELECT DISTINCT message_id, publish_time, data FROM comment_messages)
+GROUP BY data HAVING count(*) >= 2
+"""
