@@ -164,9 +164,9 @@ WHERE kind IN ('youtube#video', 'youtube#playlist', 'youtube#channel')
 
 COUNT_SEARCH_KINDS_SQL = f"""
 SELECT s.search_id, s.keyword,
-       CAST(count_if(h.kind = 'youtube#video') AS BIGINT) AS videos,
-       CAST(count_if(h.kind = 'youtube#playlist') AS BIGINT) AS playlists,
-       CAST(count_if(h.kind = 'youtube#channel') AS BIGINT) AS channels
+       CAST(coalesce(count_if(h.kind = 'youtube#video'), 0) AS BIGINT) AS videos,
+       CAST(coalesce(count_if(h.kind = 'youtube#playlist'), 0) AS BIGINT) AS playlists,
+       CAST(coalesce(count_if(h.kind = 'youtube#channel'), 0) AS BIGINT) AS channels
 FROM search_responses s LEFT JOIN ({SEARCH_HITS_SQL}) h ON h.search_id = s.search_id
 GROUP BY s.search_id, s.keyword
 """
