@@ -26,7 +26,8 @@ def holdout(message_id: str = "message_id") -> F.Column:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    return df.withColumn("clean_text", clean_text(F.col("text")))
+    # A missing text is an empty document: the tokenizer does not accept nulls.
+    return df.withColumn("clean_text", F.coalesce(clean_text(F.col("text")), F.lit("")))
 
 
 def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
