@@ -134,3 +134,38 @@ def latest_crawls(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("last_fetch", "fetch_id")).alias("k"))
         .select("video_id", F.col("k.fetch_id").alias("fetch_id"))
     )
+
+
+PAGE_RESPONSE = "video_id string, page_no int, page_token string, page string"
+
+
+def fetch_pages_from_service(videos: DataFrame, client_factory, partitions: int | None = None) -> DataFrame:
+    """Page through a live comment service: ``video_id, page_no, page_token, page`` (raw JSON).
+
+    ``client_factory()`` runs once per task and returns ``fetch(video_id,
+    token) -> (page_json, next_token)``.  Within a video, pages follow the
+    tokens in order (starting from '', stopping at a missing or empty next
+    token or a token already seen); videos are spread over tasks and paged
+    in parallel.  Pages stream out one at a time, so a long crawl never sits
+    in memory.  Parse ``page`` with ``from_json(THREAD_PAGES items)``.
+    """
+    import pandas as pd
+
+    def crawl_partition(batches):
+        fetch = client_factory()
+        for batch in batches:
+            for video in batch["video_id"]:
+                token, seen, page_no = "", set(), 0
+                while True:
+                    seen.add(token)
+                    page, nxt = fetch(video, token)
+                    yield pd.DataFrame({"video_id": [video], "page_no": [page_no],
+                                        "page_token": [token], "page": [page]})
+                    if not nxt or nxt in seen:
+                        break
+                    token, page_no = nxt, page_no + 1
+
+    ids = videos.select("video_id").where("video_id IS NOT NULL").distinct()
+    if partitions:
+        ids = ids.repartition(partitions, "video_id")
+    return ids.mapInPandas(crawl_partition, PAGE_RESPONSE)

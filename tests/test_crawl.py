@@ -71,3 +71,18 @@ def test_flatten_counts_threads_plus_kept_replies(spark):
     flat = threads.flatten_comment_threads(pages)
     assert flat.count() == threads.extract_top_level_comments(pages).count() + threads.extract_replies(pages).count()
     assert flat.where("reply_pos = 0").count() == threads.extract_top_level_comments(pages).count()
+
+
+def test_live_paging_with_a_fake_service(spark):
+    def factory():
+        # Made-up service: three pages per video, the last without a next token.
+        chain = {"": "p1", "p1": "p2", "p2": None}
+
+        def fetch(video, token):
+            return f'{{"video": "{video}", "token": "{token}"}}', chain[token]
+        return fetch
+
+    videos = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "video_id string")
+    rows = crawl.fetch_pages_from_service(videos, factory, partitions=2).collect()
+    got = sorted((r.video_id, r.page_no, r.page_token) for r in rows)
+    assert got == [(v, i, t) for v in "ab" for i, t in enumerate(["", "p1", "p2"])]
