@@ -21,7 +21,7 @@ from modwarden.plans import harvest, moderation, reports
 from modwarden.plans.moderation import ModerationSinks
 from modwarden.session import shared_dir
 from modwarden.sources import topics
-from modwarden.sources.sinks import append_result_table, write_batch
+from modwarden.sources.sinks import write_batch
 from modwarden.sources.tables import read_table
 from modwarden.streaming import moderate as live
 
@@ -105,42 +105,38 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.encode_records(_scored(spark, data_dir))
 
 
+def _moderated_into_sinks(spark: SparkSession, data_dir: str, purpose: str):
+    """Run the batch job into fresh sinks; returns (sinks, staged rows read back)."""
+    sinks = ModerationSinks.under(shared_dir(spark, purpose))
+    moderation.moderate_batch(_messages(spark, data_dir), _scorer(spark, data_dir), sinks)
+    return sinks, moderation.read_staged(spark, sinks)
+
+
 def moderate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderate the stored backlog into all sinks; returns the routed result rows."""
-    sinks = ModerationSinks.under(shared_dir(spark, "moderate_batch"))
-    return moderation.moderate_batch(_messages(spark, data_dir), _scorer(spark, data_dir), sinks)
+    sinks, staged = _moderated_into_sinks(spark, data_dir, "moderate_batch")
+    return moderation.routed_results(staged.drop("table_name"), sinks.flagged_name, sinks.normal_name)
 
 
 def publish_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every hate comment, as JSON, to a new alert topic; returns message_id and value."""
-    topic = shared_dir(spark, "alerts")
-    return _publish_flagged_to(spark, data_dir, topic)
-
-
-def _publish_flagged_to(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    flagged, _ = split_routes(_scored(spark, data_dir))
-    encoded = messages.encode_records(flagged)
-    topics.append_messages(encoded, topic)
-    return encoded
-
-
-def _append_table(spark: SparkSession, data_dir: str, flagged_side: bool) -> DataFrame:
-    sinks = ModerationSinks.under(shared_dir(spark, "tables"))
-    flagged, rest = split_routes(_scored(spark, data_dir))
-    rows = _project(flagged if flagged_side else rest)
-    table = sinks.flagged_table if flagged_side else sinks.normal_table
-    append_result_table(rows, table, "backlog")
-    return rows
+    """Moderate the backlog, appending every hate comment as JSON to the alert topic;
+    returns message_id and value of each alert."""
+    _, staged = _moderated_into_sinks(spark, data_dir, "publish_flagged")
+    flagged, _ = split_routes(staged)
+    return messages.encode_records(flagged)
 
 
 def append_flagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write hate rows to the flagged table (eight columns); returns them with message_id."""
-    return _append_table(spark, data_dir, True)
+    """Moderate the backlog into the tables; returns the flagged table's rows with message_id."""
+    _, staged = _moderated_into_sinks(spark, data_dir, "append_flagged")
+    return _project(split_routes(staged)[0])
 
 
 def append_normal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all other rows, failed scores included, to the normal table; returns them with message_id."""
-    return _append_table(spark, data_dir, False)
+    """Moderate the backlog into the tables; returns the normal table's rows (failed scores
+    included) with message_id."""
+    _, staged = _moderated_into_sinks(spark, data_dir, "append_normal")
+    return _project(split_routes(staged)[1])
 
 
 # -- reports over moderated comments ---------------------------------------------------------
@@ -415,11 +411,12 @@ def stream_flag_counts_by_video_hour(spark: SparkSession, data_dir: str) -> Data
 
 
 def read_flagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the alert topic from the stored messages, then consume it as a typed stream."""
+    """Moderate the stored messages (which publishes the alert topic), then consume the
+    alert topic as a typed stream with its own checkpoint."""
+    sinks, _ = _moderated_into_sinks(spark, data_dir, "alert_consumer")
     root = shared_dir(spark, "alert_consumer")
-    _publish_flagged_to(spark, data_dir, f"{root}/topic")
     q = (
-        topics.read_flagged_stream(spark, f"{root}/topic")
+        topics.read_flagged_stream(spark, sinks.alert_topic)
         .writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**_ONCE).start(f"{root}/alerts")
     )
@@ -428,9 +425,10 @@ def read_flagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_counts_by_video_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alert counts per video, kept by two stateful streams over the alert topic."""
+    sinks, _ = _moderated_into_sinks(spark, data_dir, "alert_counts")
     root = shared_dir(spark, "alert_counts")
-    _publish_flagged_to(spark, data_dir, f"{root}/topic")
-    alerts = topics.read_flagged_stream(spark, f"{root}/topic")
+    alerts = topics.read_flagged_stream(spark, sinks.alert_topic)
     for q in live.alert_counts_by_video_stream(alerts, f"{root}/counts", f"{root}/checkpoint", trigger=_ONCE):
         q.awaitTermination()
     return live.read_alert_counts(spark, f"{root}/counts")

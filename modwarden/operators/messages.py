@@ -85,16 +85,18 @@ def decode_comments(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         .when(~F.coalesce(F.schema_of_variant(F.try_element_at(m, F.lit("text"))) == "STRING", F.lit(False)),
               "no_text")
     )
-    ok = error.isNull()
+    # The reason is computed once in its own projection; every field then tests the column.
+    checked = staged.withColumn("error", error)
+    ok = F.col("error").isNull()
     known = F.array(*[F.lit(f) for f in COMMENT_FIELDS])
     extras = F.transform_values(
         F.map_filter(m, lambda k, v: ~F.array_contains(known, k)), lambda k, v: F.to_json(v)
     )
-    return staged.select(
+    return checked.select(
         "message_id", "publish_time",
         *[F.when(ok, _string_member(m, f)).alias(f) for f in COMMENT_FIELDS],
         F.when(ok, extras).alias("extras"),
-        error.alias("error"),
+        "error",
     )
 
 

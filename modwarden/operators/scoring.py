@@ -89,9 +89,12 @@ class LexiconScorer:
                 F.transform(letter_tokens(self.text_col), lambda t: F.try_element_at(lex, t)),
                 lambda w: w.isNotNull(),
             )
-            hits = F.size(weights).cast("int")
-            s = F.aggregate(weights, F.lit(0).cast("bigint"), lambda acc, w: acc + w)
-            return df.withColumn("hits", hits).withColumn("s", s).withColumn("score", score_from_sum(F.col("s")))
+            # The matched weights are computed once; hits and s both read that column.
+            w = F.col("_weights")
+            out = df.withColumn("_weights", weights).withColumn("hits", F.size(w).cast("int")).withColumn(
+                "s", F.aggregate(w, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+            )
+            return out.drop("_weights").withColumn("score", score_from_sum(F.col("s")))
         return self._score_by_join(df)
 
     def _score_by_join(self, df: DataFrame) -> DataFrame:

@@ -10,14 +10,6 @@ if ROOT not in sys.path:
 # Python workers of the local session import the library too.
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(name: str) -> str:
-    """A folder of stored tables: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

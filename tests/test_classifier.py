@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data
+from paths import data
 from modwarden import jobs
 from modwarden.operators import classifier
 

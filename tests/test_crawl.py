@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 
 import models
-from conftest import data
+from paths import data
 from modwarden.operators import crawl, threads
 from modwarden.plans import harvest
 from modwarden.schemas import THREAD_PAGES

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import models
-from conftest import data
+from paths import data
 from modwarden import jobs
 from modwarden.operators import crawl, threads
 from modwarden.plans import harvest, upsert

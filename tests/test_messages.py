@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import models
-from conftest import data
+from paths import data
 from modwarden.operators import messages
 from modwarden.sources.tables import read_table
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 import models
-from conftest import data
+from paths import data
 from modwarden import jobs
 from modwarden.sources.tables import read_table
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import data
+from paths import data
 from modwarden import jobs
 from modwarden.operators import reviews, search, threads
 from modwarden.plans import reports

@@ -2,7 +2,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import data
+from paths import data
 from modwarden import jobs
 from modwarden.plans import moderation
 from modwarden.plans.moderation import ModerationSinks

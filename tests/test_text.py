@@ -5,7 +5,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 import models
-from conftest import data
+from paths import data
 from modwarden import jobs
 from modwarden.functions import text
 
