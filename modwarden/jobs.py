@@ -263,7 +263,7 @@ def search_video_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def videos_to_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top search videos no stored crawl names yet."""
     top = search.take_top_videos(_responses(spark, data_dir)).where(F.col("video_id").isNotNull())
-    crawled = _pages(spark, data_dir).select("video_id")
+    crawled = _pages(spark, data_dir).select("video_id").distinct()
     return (
         top.join(crawled, "video_id", "left_anti")
         .groupBy("video_id")

@@ -15,7 +15,7 @@ millions of pages spreads over the cluster like any other join input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modwarden.session import cut_lineage
@@ -44,9 +44,12 @@ def _has_next(c) -> F.Column:
     return c.isNotNull() & (c != "")
 
 
-def reached_pages(pages: DataFrame, spark: SparkSession | None = None, max_rounds: int = 64) -> DataFrame:
-    """``fetch_id, page_token, step``: every page each crawl's chain reaches, with its 0-based step."""
-    spark = spark or pages.sparkSession
+def reached_pages(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``fetch_id, page_token, step``: every page each crawl's chain reaches, with its 0-based step.
+
+    Each round is checkpointed, so the plan stays two joins deep however
+    long the chains are and a lost executor recomputes one round only.
+    """
     nodes = cut_lineage(crawl_pages(pages).select("fetch_id", "page_token", "next_token"))
     a, b = nodes.alias("a"), nodes.alias("b")
     jump = cut_lineage(

@@ -34,13 +34,19 @@ def clean_comments(comments: DataFrame, text_col: str = "text", strip_html: bool
     return comments.withColumn("clean_text", clean_text(F.col(text_col), strip_html=strip_html))
 
 
-def score_comments(decoded: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD) -> DataFrame:
+def score_comments(
+    decoded: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD, keep_rejects: bool = False
+) -> DataFrame:
     """Accepted comments, cleaned, scored once and labelled.
 
     Keeps the decoded columns (timestamp as the original string, extras)
-    and adds clean_text, score and sentiment.
+    and adds clean_text, score and sentiment.  With ``keep_rejects`` the
+    rejected messages stay in (with null text and score) so that one pass
+    can be staged and split afterwards: a filter on the reject reason
+    would otherwise be pushed into the scan and decode every payload twice.
     """
-    return label_sentiment(scorer(clean_comments(accepted(decoded))), threshold)
+    rows = decoded if keep_rejects else accepted(decoded)
+    return label_sentiment(scorer(clean_comments(rows)), threshold)
 
 
 def moderate(
@@ -104,16 +110,18 @@ def moderate_into_sinks(
     (at least once).
     """
     spark = decoded.sparkSession
-    scored = score_comments(decoded, scorer, threshold)
-    staged_cols = ["message_id", "publish_time", *COMMENT_FIELDS, "extras", "clean_text", "score", "sentiment"]
+    scored = score_comments(decoded, scorer, threshold, keep_rejects=True)
+    staged_cols = ["message_id", "publish_time", *COMMENT_FIELDS, "extras", "clean_text", "score", "sentiment",
+                   "error"]
     write_batch(
         scored.withColumn("table_name", table_name(sinks.flagged_name, sinks.normal_name)).select(
             *staged_cols, "table_name"
         ),
         sinks.staging, batch_id,
     )
-    write_batch(rejected(decoded), sinks.rejects, batch_id)
-    staged = spark.read.parquet(f"{sinks.staging}/batch_id={batch_id}")
+    everything = spark.read.parquet(f"{sinks.staging}/batch_id={batch_id}")
+    write_batch(rejected(everything), sinks.rejects, batch_id)
+    staged = accepted(everything).drop("error")
     flagged, rest = split_routes(staged)
     append_result_table(project_results(flagged), sinks.flagged_table, batch_id)
     append_result_table(project_results(rest), sinks.normal_table, batch_id)
@@ -122,8 +130,8 @@ def moderate_into_sinks(
 
 
 def read_staged(spark, sinks: ModerationSinks) -> DataFrame:
-    """Every staged row of every batch written to ``sinks``."""
-    return spark.read.parquet(sinks.staging).drop("batch_id")
+    """Every accepted, scored row of every batch written to ``sinks``."""
+    return accepted(spark.read.parquet(sinks.staging)).drop("batch_id", "error")
 
 
 def moderate_batch(

@@ -164,7 +164,9 @@ def repeated_comment_texts(cleaned: DataFrame, n: int = 50) -> DataFrame:
     groups = (
         cleaned.where(F.col("clean_text") != "")
         .groupBy("clean_text")
-        .agg(F.countDistinct("message_id").alias("messages"), F.countDistinct("user_id").alias("users"))
+        # Accepted messages are already one row per message_id, so a plain count is exact;
+        # only accounts need a distinct count (spread over the shuffle by user_id).
+        .agg(F.count("*").alias("messages"), F.countDistinct("user_id").alias("users"))
     )
     top = groups.orderBy(F.col("messages").desc(), F.col("clean_text").asc()).limit(n)
     w = Window.orderBy(F.col("messages").desc(), F.col("clean_text").asc())

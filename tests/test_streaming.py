@@ -99,3 +99,16 @@ def test_alert_consumer_and_counts(spark):
     for e in exp:
         g = counts[e.video_id]
         assert (g.alerts, g.users, g.first_at, g.last_at) == (e.alerts, e.users, e.first_at, e.last_at)
+
+
+def test_command_line_batch_run(spark, scratch):
+    from modwarden import cli
+
+    folder = data("sf0.001")
+    cli.main(["moderate-batch", "--input", f"{folder}/comment_messages.parquet",
+              "--lexicon", f"{folder}/lexicon_terms.parquet", "--out", scratch, "--threshold", "-0.6"])
+    cli.main(["moderate-batch", "--input", f"{folder}/comment_messages.parquet",
+              "--lexicon", f"{folder}/lexicon_terms.parquet", "--out", scratch])
+    tables = read_result_table(spark, f"{scratch}/hate_comments").count() + read_result_table(
+        spark, f"{scratch}/normal_comments").count()
+    assert tables == jobs.moderate_batch(spark, folder).count()
