@@ -39,11 +39,18 @@ def _accepted(spark, data_dir) -> DataFrame:
 
 
 def _scored(spark, data_dir) -> DataFrame:
-    return moderation.score_comments(messages.decode_comments(_messages(spark, data_dir)), _scorer(spark, data_dir))
+    """Accepted messages cleaned, scored and labelled in one staged pass, read back.
+
+    Reports filter and aggregate this materialised copy, the way they would
+    read the moderation job's output in production.
+    """
+    decoded = messages.decode_comments(_messages(spark, data_dir))
+    staged = moderation.stage_batch(decoded, _scorer(spark, data_dir), shared_dir(spark, "scored"), "backlog")
+    return messages.accepted(staged).drop("error", "table_name")
 
 
 def _results(spark, data_dir) -> DataFrame:
-    """The moderation job's rows without writing sinks: message_id, table_name and eight columns."""
+    """The moderation job's rows: message_id, table_name and the eight result columns."""
     return moderation.routed_results(_scored(spark, data_dir))
 
 
@@ -182,13 +189,13 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.repeated_comment_texts(moderation.clean_comments(_accepted(spark, data_dir)))
+    return reports.repeated_comment_texts(_scored(spark, data_dir))
 
 
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active lexicon term: messages containing it and total occurrences (zeros listed)."""
     scorer = _scorer(spark, data_dir)
-    cleaned = moderation.clean_comments(_accepted(spark, data_dir))
+    cleaned = _scored(spark, data_dir)
     hits = (
         term_occurrences(scorer, cleaned, "message_id")
         .groupBy("term")

@@ -96,6 +96,32 @@ class ModerationSinks:
         )
 
 
+STAGED_COLUMNS = ["message_id", "publish_time", *COMMENT_FIELDS, "extras", "clean_text", "score", "sentiment",
+                  "error", "table_name"]
+
+
+def stage_batch(
+    decoded: DataFrame,
+    scorer: Scorer,
+    staging: str,
+    batch_id: str | int,
+    threshold: float = HATE_THRESHOLD,
+    flagged_name: str = FLAGGED_TABLE,
+    normal_name: str = NORMAL_TABLE,
+) -> DataFrame:
+    """Clean, score and label one batch in a single pass and write it to ``staging``.
+
+    Returns the staged batch read back, rejects included (``error`` set).
+    Everything downstream -- sinks and reports -- filters this copy, so
+    Catalyst never re-evaluates the cleaning and scoring expressions inside
+    a pushed-down filter, and the filters become Parquet scan predicates.
+    """
+    scored = score_comments(decoded, scorer, threshold, keep_rejects=True)
+    routed = scored.withColumn("table_name", table_name(flagged_name, normal_name))
+    write_batch(routed.select(*STAGED_COLUMNS), staging, batch_id)
+    return decoded.sparkSession.read.parquet(f"{staging}/batch_id={batch_id}")
+
+
 def moderate_into_sinks(
     decoded: DataFrame,
     scorer: Scorer,
@@ -109,17 +135,8 @@ def moderate_into_sinks(
     so a replayed batch replaces itself; the alert topic is appended to
     (at least once).
     """
-    spark = decoded.sparkSession
-    scored = score_comments(decoded, scorer, threshold, keep_rejects=True)
-    staged_cols = ["message_id", "publish_time", *COMMENT_FIELDS, "extras", "clean_text", "score", "sentiment",
-                   "error"]
-    write_batch(
-        scored.withColumn("table_name", table_name(sinks.flagged_name, sinks.normal_name)).select(
-            *staged_cols, "table_name"
-        ),
-        sinks.staging, batch_id,
-    )
-    everything = spark.read.parquet(f"{sinks.staging}/batch_id={batch_id}")
+    everything = stage_batch(decoded, scorer, sinks.staging, batch_id, threshold,
+                             sinks.flagged_name, sinks.normal_name)
     write_batch(rejected(everything), sinks.rejects, batch_id)
     staged = accepted(everything).drop("error")
     flagged, rest = split_routes(staged)
