@@ -8,6 +8,7 @@ any Spark ML model.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
@@ -37,7 +38,7 @@ def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=100, regParam=0.01, elasticNetParam=0.0)
+                            maxIter=30, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[tokens, bigrams, merged, tf, idf, lr])
 
 
@@ -53,13 +54,19 @@ def train_hate_classifier(accepted: DataFrame, review_labels: DataFrame) -> Pipe
         .where(~holdout("message_id"))
         .withColumn("label", (F.col("review_label") == "hate").cast("double"))
     )
-    train = _features(train)
-    share = train.agg(F.avg("label")).first()[0] or 0.5
-    share = min(max(share, 1e-6), 1 - 1e-6)
-    train = train.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / share)).otherwise(F.lit(0.5 / (1 - share)))
-    )
-    return build_pipeline().fit(train)
+    # The fit passes over the training rows several times (class share, IDF, then the
+    # optimiser), so the cleaned rows are kept for its duration instead of being decoded,
+    # joined and cleaned again on every pass.
+    train = _features(train).select("clean_text", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        share = train.agg(F.avg("label")).first()[0] or 0.5
+        share = min(max(share, 1e-6), 1 - 1e-6)
+        weighted = train.withColumn(
+            "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / share)).otherwise(F.lit(0.5 / (1 - share)))
+        )
+        return build_pipeline().fit(weighted)
+    finally:
+        train.unpersist()
 
 
 def predict_hate(model: PipelineModel, accepted: DataFrame) -> DataFrame:
