@@ -135,7 +135,7 @@ def search_video_rankings(responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for the search jobs.
+# Expected-result SQL (DuckDB dialect, tables as views by name) for the search jobs.
 _WS_CLASS = "[\\x{9}-\\x{D}\\x{1C}-\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 _NORMALIZED_KEYWORD_SQL = f"lower(trim(regexp_replace(keyword, '{_WS_CLASS}+', ' ', 'g')))"
 

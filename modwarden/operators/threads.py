@@ -79,7 +79,7 @@ def flatten_comment_threads(pages: DataFrame, extra: list[str] | None = None, wi
 
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for the thread flattening jobs.
+# Expected-result SQL (DuckDB dialect, tables as views by name) for the thread flattening jobs.
 _FIELDS_SQL = """{c}.snippet.publishedAt AS timestamp, {c}.snippet.textDisplay AS text,
        {c}.snippet.authorDisplayName AS user_name, {c}.snippet.authorChannelId.value AS user_id,
        {c}.snippet.authorChannelUrl AS user_profile, video_id"""

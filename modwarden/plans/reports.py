@@ -173,7 +173,7 @@ def repeated_comment_texts(cleaned: DataFrame, n: int = 50) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "clean_text", "messages", "users")
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for the delivery reports.
+# Expected-result SQL (DuckDB dialect, tables as views by name) for the delivery reports.
 DUPLICATE_DELIVERIES_SQL = """
 SELECT message_id, count(*) AS deliveries, min(publish_time) AS publish_time
 FROM comment_messages GROUP BY message_id HAVING count(*) > 1

@@ -37,7 +37,7 @@ def test_held_out_auc_and_reuse(spark, scratch):
     held = pred.join(labels, "message_id").where(classifier.holdout("message_id")).toPandas()
     pos = held.review_label == "hate"
     if pos.sum() < 30 or (~pos).sum() < 30:
-        pytest.skip("held-out set too small to judge")
+        pytest.skip("held-out set too small to measure")
     assert _auc(held.p_hate.to_numpy(), pos.to_numpy()) >= 0.80
 
 

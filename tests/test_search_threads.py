@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_expected_sql(spark, folder, name, sql):
     assert_same(getattr(jobs, name)(spark, data(folder)), data(folder), sql)
 
 
