@@ -22,8 +22,10 @@ def harvest_comments(responses: DataFrame, pages: DataFrame, n: int = 10) -> Dat
     crawl reaches and the flattened threads of those pages.  The last join
     is on page_id, whose comment side is bounded by the page size (at
     most 100 threads and their embedded replies), so a video chosen by
-    many searches repeats small page groups rather than building one huge
-    key; adaptive execution splits the repeated side if it skews.
+    many searches spreads its output over all of its pages instead of one
+    key.  The joins on video_id and fetch_id carry one row per chosen video
+    on one side; when a hot video makes the other side skew, adaptive
+    execution's skew-join splitting (on by default) divides it.
     """
     chosen = take_top_videos(responses, n).where(F.col("video_id").isNotNull()).select(
         "search_id", "video_rank", "video_id"

@@ -13,8 +13,9 @@ times: a late or old comment is moderated like a new one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from modwarden.functions.timestamps import parse_comment_time
@@ -70,10 +71,15 @@ def _log_updates(log: str):
 
 
 def latest_rows(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """The current table behind an update log: the newest row per key."""
-    rows = spark.read.parquet(log).withColumn("_b", F.col("batch_id").cast("bigint"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_b").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_b", "batch_id")
+    """The current table behind an update log: the newest row per key.
+
+    An aggregation (max over (batch, row)) rather than a window, so a key
+    updated in every batch is combined map-side instead of sorted in one task.
+    """
+    rows = spark.read.parquet(log).withColumn("_b", F.col("batch_id").cast("bigint")).drop("batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "_b"]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("_b", *values)).alias("_r"))
+    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
 def flag_counts_by_video_hour_stream(
@@ -143,7 +149,8 @@ def read_alert_counts(spark: SparkSession, log: str) -> DataFrame:
     a = latest_rows(spark, f"{log}/alerts", ["video_id"])
     try:
         u = latest_rows(spark, f"{log}/users", ["video_id"])
-    except Exception:
+    except AnalysisException:
+        # No alert carried an account yet, so the users log has no files.
         u = spark.createDataFrame([], "video_id string, users bigint")
     return a.join(u, a["video_id"].eqNullSafe(u["video_id"]), "left").select(
         a["video_id"], "alerts", F.coalesce(u["users"], F.lit(0)).cast("bigint").alias("users"),
