@@ -173,7 +173,7 @@ def score_quantiles_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.publish_lag_by_day(_accepted(spark, data_dir))
+    return reports.publish_lag_by_day(messages.decode_comments(_messages(spark, data_dir)))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,18 +97,24 @@ def score_quantiles_per_video(results: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-def publish_lag_by_day(decoded_ok: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per publish day: messages, approximate median and 99th percentile lag, exact max lag."""
+def publish_lag_by_day(decoded: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per publish day: messages with a parseable comment time, approximate median and
+    99th percentile lag (publish time minus comment time, seconds), exact max lag.
+
+    Rejected messages carry no comment time, so their lag is null; every
+    aggregate here skips nulls and empty days are dropped after the
+    aggregation, which keeps the decoding out of any pushed-down filter.
+    """
     ts = parse_comment_time("timestamp")
     lag = (F.unix_micros("publish_time") - F.unix_micros(ts)).cast("double") / 1e6
-    rows = decoded_ok.select(F.to_date("publish_time").alias("day"), lag.alias("lag")).where(
-        F.col("lag").isNotNull()
-    )
+    rows = decoded.select(F.to_date("publish_time").alias("day"), lag.alias("lag"))
     return rows.groupBy("day").agg(
-        F.count("*").alias("messages"),
+        F.count("lag").alias("messages"),
         F.percentile_approx("lag", [0.5, 0.99], accuracy).alias("q"),
         F.max("lag").alias("max_lag"),
-    ).select("day", "messages", F.col("q")[0].alias("lag_p50"), F.col("q")[1].alias("lag_p99"), "max_lag")
+    ).where(F.col("messages") > 0).select(
+        "day", "messages", F.col("q")[0].alias("lag_p50"), F.col("q")[1].alias("lag_p99"), "max_lag"
+    )
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:

@@ -133,3 +133,22 @@ def test_flagged_share_by_keyword(spark, results):
         r = got[kw]
         assert r.videos == len(vids) and r.comments == len(rows) and r.hate == (rows.sentiment == "hate").sum()
     assert len(got) == top.kw.nunique()
+
+
+def test_publish_lag_against_pandas(spark):
+    dec = jobs.decode_comments(spark, data(FOLDER)).where("error IS NULL").select("publish_time", "timestamp")
+    from modwarden.functions.timestamps import parse_comment_time
+    from pyspark.sql import functions as F
+    df = dec.select("publish_time", parse_comment_time("timestamp").alias("ts")).where("ts IS NOT NULL").toPandas()
+    df["lag"] = (df.publish_time - df.ts).dt.total_seconds()
+    df["day"] = df.publish_time.dt.date
+    got = {r.day: r for r in jobs.publish_lag_by_day(spark, data(FOLDER)).collect()}
+    assert len(got) == df.day.nunique()
+    for day, g in df.groupby("day"):
+        r = got[day]
+        s = np.sort(g.lag.to_numpy())
+        n = len(s)
+        assert r.messages == n and abs(r.max_lag - s[-1]) < 1e-6
+        for q, val in [(0.5, r.lag_p50), (0.99, r.lag_p99)]:
+            ranks = np.nonzero(np.isclose(s, val, atol=1e-6))[0] + 1
+            assert len(ranks) and min(abs(ranks - math.ceil(q * n))) <= 0.01 * n + 1
