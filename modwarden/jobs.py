@@ -88,8 +88,16 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- messages, scoring, labels ---------------------------------------------------------------
 
 def decode_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message decoded, or rejected with its reason."""
-    return messages.decode_comments(_messages(spark, data_dir))
+    """Every distinct message decoded, or rejected with its reason.
+
+    The decoded rows are written once; the quarantine (rejects with their
+    reason) is written from that copy, and the copy is returned.
+    """
+    root = shared_dir(spark, "decoded")
+    messages.decode_comments(_messages(spark, data_dir)).write.parquet(f"{root}/decoded")
+    decoded = spark.read.parquet(f"{root}/decoded")
+    write_batch(messages.rejected(decoded), f"{root}/rejects", "backlog")
+    return decoded
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,23 @@ def predict_hate(model: PipelineModel, accepted: DataFrame) -> DataFrame:
         "message_id", p.alias("p_hate"),
         F.when(p >= 0.5, "hate").otherwise("normal").alias("predicted"),
     )
+
+
+def classifier_scorer(model: PipelineModel, text_col: str = "text"):
+    """A scorer for the moderation job backed by a trained model.
+
+    Adds ``score = 1 - 2 * p_hate`` in [-1, 1] (lower is more hostile), so
+    the usual threshold applies; every row and column is kept.
+    """
+
+    def score(df: DataFrame) -> DataFrame:
+        has_clean = "clean_text" in df.columns
+        source = F.col("_kept_clean_text") if has_clean else clean_text(F.col(text_col))
+        base = df.withColumnRenamed("clean_text", "_kept_clean_text") if has_clean else df
+        out = model.transform(base.withColumn("clean_text", F.coalesce(source, F.lit(""))))
+        out = out.withColumn("score", 1.0 - 2.0 * vector_to_array("probability")[1]).drop("clean_text")
+        if has_clean:
+            out = out.withColumnRenamed("_kept_clean_text", "clean_text")
+        return out.select(*[c for c in df.columns if c != "score"], "score")
+
+    return score

@@ -53,3 +53,19 @@ def test_training_ignores_held_out_labels(spark):
     b = classifier.predict_hate(classifier.train_hate_classifier(accepted, flipped), accepted)
     diff = a.join(b.withColumnRenamed("p_hate", "p2"), "message_id").where(F.abs(F.col("p_hate") - F.col("p2")) > 1e-9)
     assert diff.count() == 0
+
+
+def test_trained_model_as_moderation_scorer(spark):
+    from modwarden.operators import messages
+    from modwarden.plans import moderation
+    from modwarden.sources.tables import read_table
+
+    folder = data("sf0.01")
+    model = classifier.train_hate_classifier(jobs._accepted(spark, folder), jobs._review_labels(spark, folder))
+    scorer = classifier.classifier_scorer(model)
+    raw = read_table(spark, folder, "comment_messages")
+    scored = moderation.moderate(raw, scorer)
+    rows = scored.select("message_id", "clean_text", "score", "sentiment").collect()
+    assert len(rows) == messages.accepted(messages.decode_comments(raw)).count()
+    assert all(-1.0 <= r.score <= 1.0 for r in rows)
+    assert all(r.sentiment == ("hate" if r.score <= -0.6 else "normal") for r in rows)

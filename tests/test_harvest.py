@@ -77,3 +77,19 @@ def test_thread_summary_and_backfill(spark):
     summary = jobs.thread_flag_summary(spark, folder)
     assert summary.where("hate > comments").count() == 0
     assert summary.where("top_hate AND hate = 0").count() == 0
+
+
+def test_published_harvest_messages_decode(spark):
+    from modwarden.operators import messages
+
+    folder = data("sf0.01")
+    rows = harvest.harvest_comments(read_table(spark, folder, "search_responses"),
+                                    read_table(spark, folder, "thread_pages"))
+    encoded = harvest.comment_messages(rows, harvest.HARVEST_KEYS)
+    as_topic = encoded.select(F.monotonically_increasing_id().alias("message_id"),
+                              F.lit(None).cast("timestamp").alias("publish_time"),
+                              F.col("value").cast("binary").alias("data"))
+    decoded = messages.decode_comments(as_topic, dedupe=False)
+    with_text = rows.where("text IS NOT NULL").count()
+    assert decoded.where("error IS NULL").count() == with_text
+    assert decoded.where("error IS NOT NULL AND error <> 'no_text'").count() == 0
