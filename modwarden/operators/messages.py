@@ -23,15 +23,30 @@ REJECT_REASONS = ["bad_utf8", "bad_json", "not_object", "no_text"]
 _JSON_SPACE = "[ \\t\\n\\r]*"
 
 
-def unique_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per message_id.
+# Up to this many repeated message ids (8 bytes each) are broadcast to split the
+# topic into single and repeated deliveries; beyond it the whole topic is deduplicated.
+MAX_BROADCAST_REPEATED_IDS = 2_000_000
 
-    Repeated deliveries of a message are identical rows, so a hash
-    aggregate on all three columns removes them with map-side
-    pre-aggregation (a copy never crosses the shuffle twice) and keeps a
-    hash, not a sort, plan for the binary payload.
+
+def unique_deliveries(messages: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_REPEATED_IDS) -> DataFrame:
+    """One row per message_id (repeated deliveries of a message are identical rows).
+
+    Only message ids cross a shuffle to find the repeated ones (a
+    map-side-combined count over one 8-byte column).  When their number is
+    within ``max_broadcast_ids`` they are broadcast: messages delivered
+    once pass through without any shuffle, and only the repeated rows are
+    deduplicated -- so however hot one repeated id is, its copies are
+    combined inside each task first.  Beyond the bound every row is
+    deduplicated with one hash aggregate.
     """
-    return messages.select("message_id", "publish_time", "data").distinct()
+    rows = messages.select("message_id", "publish_time", "data")
+    repeated = rows.groupBy("message_id").count().where(F.col("count") > 1).select("message_id")
+    if repeated.count() > max_broadcast_ids:
+        return rows.distinct()
+    ids = F.broadcast(repeated)
+    once = rows.join(ids, "message_id", "left_anti")
+    again = rows.join(ids, "message_id", "left_semi").distinct()
+    return once.unionByName(again)
 
 
 def _string_member(members: Column, name: str) -> Column:

@@ -77,3 +77,13 @@ def test_encode_round_trip(spark):
     for r in encoded.limit(50).collect():
         obj = json.loads(r.value)
         assert set(models.COMMENT_FIELDS) <= set(obj)  # nulls written, never omitted
+
+
+def test_unique_deliveries_both_ways(spark):
+    raw = read_table(spark, data("odd"), "comment_messages")
+    a = messages.unique_deliveries(raw)
+    b = messages.unique_deliveries(raw, max_broadcast_ids=0)
+    assert a.count() == b.count() == raw.select("message_id").distinct().count()
+    assert sorted(a.collect()) == sorted(b.collect())
+    plan = a._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
