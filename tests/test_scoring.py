@@ -54,7 +54,7 @@ def test_routes_are_disjoint_and_complete(spark):
 def test_service_scorer_keeps_failed_rows(spark):
     def factory():
         # Made-up service: it fails on any text containing "boom".
-    def score(t):
+        def score(t):
             if "boom" in t:
                 raise RuntimeError("made-up service failure")
             return -1.0
