@@ -230,6 +230,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.threshold_sweep(_scored(spark, data_dir), _review_labels(spark, data_dir))
 
 
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreviewed accepted messages whose lexicon score lies within 0.1 of the threshold."""
+    return reviews.review_queue(_scored(spark, data_dir), read_table(spark, data_dir, "review_labels"),
+                                HATE_THRESHOLD)
+
+
+def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per moderator: valid decisions and how often they match the final label."""
+    return reviews.reviewer_agreement(read_table(spark, data_dir, "review_labels"))
+
+
 def review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_disagreements(read_table(spark, data_dir, "review_labels"))
 

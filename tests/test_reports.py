@@ -152,3 +152,21 @@ def test_publish_lag_against_pandas(spark):
         for q, val in [(0.5, r.lag_p50), (0.99, r.lag_p99)]:
             ranks = np.nonzero(np.isclose(s, val, atol=1e-6))[0] + 1
             assert len(ranks) and min(abs(ranks - math.ceil(q * n))) <= 0.01 * n + 1
+
+
+def test_review_queue_and_reviewer_agreement(spark):
+    folder = data(FOLDER)
+    scored = jobs._scored(spark, folder).select("message_id", "score").toPandas()
+    raw_reviews = read_table(spark, folder, "review_labels").toPandas()
+    near = scored[(scored.score + 0.6).abs() <= 0.1]
+    expected = set(near.message_id) - set(raw_reviews.message_id)
+    got = jobs.review_queue(spark, folder).collect()
+    assert {r.message_id for r in got} == expected and len(got) == len(expected)
+    final = jobs._review_labels(spark, folder).toPandas()
+    v = raw_reviews.assign(label=raw_reviews.label.str.strip().str.lower())
+    v = v[v.label.isin(["hate", "normal"])].merge(final, on="message_id")
+    exp = v.assign(a=v.label == v.review_label).groupby("reviewer").a.agg(["size", "sum"])
+    agree = {r.reviewer: r for r in jobs.reviewer_agreement(spark, folder).collect()}
+    assert set(agree) == set(exp.index)
+    for reviewer, row in exp.iterrows():
+        assert (agree[reviewer].reviews, agree[reviewer].agree) == (row["size"], row["sum"])
