@@ -19,6 +19,7 @@ from modwarden.operators.routing import HATE_THRESHOLD, split_routes
 from modwarden.operators.scoring import term_occurrences
 from modwarden.plans import harvest, moderation, reports
 from modwarden.plans.moderation import ModerationSinks
+from modwarden.schemas import SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
 from modwarden.session import shared_dir
 from modwarden.sources import topics
 from modwarden.sources.sinks import write_batch
@@ -258,7 +259,7 @@ def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- search responses ------------------------------------------------------------------------
 
 def _responses(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "search_responses")
+    return read_table(spark, data_dir, "search_responses", schema=SEARCH_RESPONSES_HITS)
 
 
 def read_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,11 +325,11 @@ def flagged_share_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- thread pages ----------------------------------------------------------------------------
 
 def _pages(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "thread_pages")
+    return read_table(spark, data_dir, "thread_pages", schema=THREAD_PAGES_COMMENTS)
 
 
 def fetch_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.fetch_comment_pages(_pages(spark, data_dir))
+    return crawl.fetch_comment_pages(read_table(spark, data_dir, "thread_pages", schema=THREAD_PAGES_INDEX))
 
 
 def extract_top_level_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,17 @@ def _comment_fields(resource: Column, video_id: Column) -> list[Column]:
     ]
 
 
-def _kept_replies(thread: Column) -> Column:
+def _replies_type(pages: DataFrame) -> T.DataType:
+    """The type of ``replies.comments`` in ``pages`` (it follows the schema the pages were read with)."""
+    item = pages.schema["items"].dataType.elementType
+    return item["replies"].dataType["comments"].dataType
+
+
+def _kept_replies(thread: Column, replies_type: T.DataType = _REPLIES_TYPE) -> Column:
     """A thread's embedded replies, when the thread reports any; else an empty array."""
     replies = thread["replies"]["comments"]
     keep = (thread["snippet"]["totalReplyCount"] > 0) & replies.isNotNull()
-    return F.when(keep, replies).otherwise(F.array().cast(_REPLIES_TYPE))
+    return F.when(keep, replies).otherwise(F.array().cast(replies_type))
 
 
 def threads(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -49,7 +55,7 @@ def extract_replies(pages: DataFrame) -> DataFrame:
     """One comment per embedded reply of threads that report replies (``reply_pos`` from 1)."""
     t = threads(pages)
     r = t.select("page_id", "video_id", "thread_pos",
-                 F.posexplode(_kept_replies(F.col("thread"))).alias("reply_pos", "reply"))
+                 F.posexplode(_kept_replies(F.col("thread"), _replies_type(pages))).alias("reply_pos", "reply"))
     return r.select("page_id", "thread_pos", (F.col("reply_pos") + 1).cast("int").alias("reply_pos"),
                     *_comment_fields(F.col("reply"), F.col("video_id")))
 
@@ -64,7 +70,7 @@ def flatten_comment_threads(pages: DataFrame, extra: list[str] | None = None, wi
     """
     t = threads(pages, extra)
     thread = F.col("thread")
-    chain = F.concat(F.array(thread["snippet"]["topLevelComment"]), _kept_replies(thread))
+    chain = F.concat(F.array(thread["snippet"]["topLevelComment"]), _kept_replies(thread, _replies_type(pages)))
     cols = ["page_id", "video_id", "thread_pos"] + (extra or [])
     if with_ids:
         cols.append(thread["id"].alias("thread_id"))

@@ -139,3 +139,54 @@ TABLE_SCHEMAS = {
     "lexicon_terms": LEXICON_TERMS,
     "review_labels": REVIEW_LABELS,
 }
+
+
+# Narrower read schemas.  Parquet reads only the nested fields a schema names, and
+# nested pruning does not reach through explode or array functions, so jobs that
+# flatten arrays read with the schema of the fields they use.
+
+_COMMENT_SNIPPET_USED = T.StructType([
+    T.StructField("textDisplay", T.StringType()),
+    T.StructField("authorDisplayName", T.StringType()),
+    T.StructField("authorChannelUrl", T.StringType()),
+    T.StructField("authorChannelId", T.StructType([T.StructField("value", T.StringType())])),
+    T.StructField("likeCount", T.LongType()),
+    T.StructField("publishedAt", T.StringType()),
+])
+_COMMENT_USED = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("snippet", _COMMENT_SNIPPET_USED),
+])
+
+# Thread pages as the comment jobs read them: no textOriginal, updatedAt, canReply, videoId.
+THREAD_PAGES_COMMENTS = T.StructType([
+    *[f for f in THREAD_PAGES.fields if f.name != "items"],
+    T.StructField("items", T.ArrayType(T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("snippet", T.StructType([
+            T.StructField("totalReplyCount", T.LongType()),
+            T.StructField("topLevelComment", _COMMENT_USED),
+        ])),
+        T.StructField("replies", T.StructType([T.StructField("comments", T.ArrayType(_COMMENT_USED))])),
+    ]))),
+])
+
+# Thread pages as the chain follower reads them: page metadata and the item count only.
+THREAD_PAGES_INDEX = T.StructType([
+    *[f for f in THREAD_PAGES.fields if f.name != "items"],
+    T.StructField("items", T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))),
+])
+
+# Search responses as the hit jobs read them: no etags, channel fields or thumbnail sizes.
+SEARCH_RESPONSES_HITS = T.StructType([
+    *[f for f in SEARCH_RESPONSES.fields if f.name != "items"],
+    T.StructField("items", T.ArrayType(T.StructType([
+        T.StructField("id", SEARCH_ITEM["id"].dataType),
+        T.StructField("snippet", T.StructType([
+            T.StructField("title", T.StringType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("thumbnails", T.StructType([T.StructField("default", T.StructType([
+                T.StructField("url", T.StringType())]))])),
+        ])),
+    ]))),
+])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from modwarden.schemas import TABLE_SCHEMAS
 
@@ -11,14 +12,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
     """Read one of the stored inputs (``comment_messages``, ``search_responses``,
     ``thread_pages``, ``lexicon_terms``, ``review_labels``) from ``data_dir``.
 
     The schema is always given, never inferred; Parquet then reads only the
-    columns (and nested fields) a query uses and pushes filters to the scan.
+    columns a query uses and pushes filters to the scan.  ``schema`` may name
+    a subset of the nested fields (see ``modwarden.schemas``) so that array
+    columns are read only as deep as a job needs.
     """
     reader = spark.read.format(fmt)
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
+    chosen = schema or TABLE_SCHEMAS.get(name)
+    if chosen is not None:
+        reader = reader.schema(chosen)
     return reader.load(table_path(data_dir, name))
