@@ -23,6 +23,20 @@ REJECT_REASONS = ["bad_utf8", "bad_json", "not_object", "no_text"]
 _JSON_SPACE = "[ \\t\\n\\r]*"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A large topic arrives in many splits and passes through untouched; a
+    source that Spark cannot split (one file with one row group) is
+    distributed round-robin so that decoding and cleaning do not run in a
+    single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # Up to this many repeated message ids (8 bytes each) are broadcast to split the
 # topic into single and repeated deliveries; beyond it the whole topic is deduplicated.
 MAX_BROADCAST_REPEATED_IDS = 2_000_000
@@ -39,7 +53,7 @@ def unique_deliveries(messages: DataFrame, max_broadcast_ids: int = MAX_BROADCAS
     combined inside each task first.  Beyond the bound every row is
     deduplicated with one hash aggregate.
     """
-    rows = messages.select("message_id", "publish_time", "data")
+    rows = spread(messages.select("message_id", "publish_time", "data"))
     repeated = rows.groupBy("message_id").count().where(F.col("count") > 1).select("message_id")
     if repeated.count() > max_broadcast_ids:
         return rows.distinct()

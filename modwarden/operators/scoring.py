@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modwarden.functions.text import trim_whitespace
+from modwarden.session import cut_lineage
 
 # Token: a maximal run of letters (Unicode general category L).
 NON_LETTER_RUN = "[^\\p{L}]+"
@@ -101,9 +102,11 @@ class LexiconScorer:
         """Large lexicons: explode tokens, join on the term, sum per row.
 
         Rows are keyed by a generated id so that the grouped sum can be
-        joined back without assuming a unique column in the input.
+        joined back without assuming a unique column in the input.  The
+        keyed rows are checkpointed first: a generated id is only stable
+        if both uses read the same materialised rows.
         """
-        keyed = df.withColumn("_row", F.monotonically_increasing_id())
+        keyed = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
         tokens = keyed.select("_row", F.explode(letter_tokens(self.text_col)).alias("term"))
         sums = (
             tokens.join(self.lexicon, "term")
