@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modwarden.schemas import COMMENT_FIELDS, COMMENT_RESOURCE
+from modwarden.schemas import COMMENT_RESOURCE
 
 _REPLIES_TYPE = T.ArrayType(COMMENT_RESOURCE)
 

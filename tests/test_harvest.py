@@ -1,4 +1,3 @@
-from collections import defaultdict
 
 import pandas as pd
 import pytest

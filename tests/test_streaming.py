@@ -1,4 +1,3 @@
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -6,7 +5,6 @@ from paths import data
 from modwarden import jobs
 from modwarden.plans import moderation
 from modwarden.plans.moderation import ModerationSinks
-from modwarden.session import shared_dir
 from modwarden.sources import topics
 from modwarden.sources.sinks import read_result_table
 from modwarden.sources.tables import read_table
