@@ -64,9 +64,9 @@ def moderate_stream(
     return _start(frame, checkpoint, trigger)
 
 
-def _log_updates(log: str):
+def _log_updates(log: str, keep: str | None = None):
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        write_batch(batch.where(keep) if keep else batch, log, batch_id)
     return process
 
 
@@ -99,17 +99,21 @@ def flag_counts_by_video_hour_stream(
     must still count in its own hour.
     """
     decoded = decode_comments(unique_messages(messages, dedupe_horizon), dedupe=False)
-    scored = score_comments(decoded, scorer, threshold)
+    # Rejected messages and unparseable times have no hour; they fall into the null
+    # window, which is dropped when written.  Filtering before the aggregation
+    # instead would be inlined into the scan and decode every payload twice.
+    scored = score_comments(decoded, scorer, threshold, keep_rejects=True)
     ts = parse_comment_time("timestamp")
     counts = (
-        scored.select("video_id", ts.alias("ts"), "sentiment")
-        .where(F.col("ts").isNotNull())
+        scored.select("video_id", ts.alias("ts"), "sentiment", F.col("error").isNull().alias("ok"))
         .groupBy("video_id", F.window("ts", "1 hour").alias("w"))
-        .agg(F.count("*").alias("comments"), F.count_if(F.col("sentiment") == "hate").cast("bigint").alias("hate"))
+        .agg(F.count_if("ok").cast("bigint").alias("comments"),
+             F.count_if(F.col("ok") & (F.col("sentiment") == "hate")).cast("bigint").alias("hate"))
         .select("video_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "comments", "hate")
     )
-    return _start(counts.writeStream.foreachBatch(_log_updates(log)), checkpoint, trigger, "update")
+    return _start(counts.writeStream.foreachBatch(_log_updates(log, "window_start IS NOT NULL")),
+                  checkpoint, trigger, "update")
 
 
 def alert_counts_by_video_stream(

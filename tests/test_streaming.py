@@ -110,3 +110,16 @@ def test_command_line_batch_run(spark, scratch):
     tables = read_result_table(spark, f"{scratch}/hate_comments").count() + read_result_table(
         spark, f"{scratch}/normal_comments").count()
     assert tables == jobs.moderate_batch(spark, folder).count()
+
+
+def test_command_line_stream_run(spark, scratch):
+    from modwarden import cli
+
+    folder = data("sf0.001")
+    args = ["moderate-stream", "--topic", folder, "--glob", "comment_messages.parquet",
+            "--lexicon", f"{folder}/lexicon_terms.parquet", "--out", f"{scratch}/out",
+            "--checkpoint", f"{scratch}/checkpoint", "--once"]
+    cli.main(args)
+    cli.main(args)  # a restart on the same checkpoint finds nothing new
+    staged = moderation.read_staged(spark, ModerationSinks.under(f"{scratch}/out"))
+    assert staged.count() == jobs.moderate_batch(spark, folder).count()
