@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from modwarden.operators.routing import FLAGGED_TABLE, HATE_THRESHOLD, NORMAL_TABLE
 from modwarden.plans import harvest, moderation
 from modwarden.plans.moderation import ModerationSinks
-from modwarden.schemas import COMMENT_MESSAGES, LEXICON_TERMS
+from modwarden.schemas import COMMENT_MESSAGES, LEXICON_TERMS, SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS
+from modwarden.session import build_session
 from modwarden.sources import topics
 from modwarden.sources.tables import read_table
 from modwarden.streaming import moderate as live
@@ -84,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"modwarden-{args.command}").getOrCreate()
+    spark = build_session(f"modwarden-{args.command}")
     if args.command == "moderate-batch":
         messages = spark.read.schema(COMMENT_MESSAGES).parquet(args.input)
         scorer = moderation.lexicon_scorer(spark.read.schema(LEXICON_TERMS).parquet(args.lexicon))
@@ -99,8 +98,9 @@ def main(argv: list[str] | None = None) -> None:
                                  trigger=trigger, dedupe_horizon=args.dedupe_horizon)
         q.awaitTermination()
     elif args.command == "harvest":
-        rows = harvest.harvest_comments(read_table(spark, args.data, "search_responses"),
-                                        read_table(spark, args.data, "thread_pages"), args.top)
+        rows = harvest.harvest_comments(
+            read_table(spark, args.data, "search_responses", schema=SEARCH_RESPONSES_HITS),
+            read_table(spark, args.data, "thread_pages", schema=THREAD_PAGES_COMMENTS), args.top)
         topics.append_messages(harvest.comment_messages(rows, harvest.HARVEST_KEYS), args.topic)
     elif args.command == "alert-counts":
         alerts = topics.read_flagged_stream(spark, args.alerts)

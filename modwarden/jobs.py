@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modwarden.functions import text
-from modwarden.operators import crawl, messages, reviews, routing, search, threads
+from modwarden.operators import classifier, crawl, messages, reviews, routing, search, threads
 from modwarden.operators.routing import HATE_THRESHOLD, split_routes
 from modwarden.operators.scoring import term_occurrences
-from modwarden.plans import harvest, moderation, reports
+from modwarden.plans import harvest, moderation, reports, upsert
 from modwarden.plans.moderation import ModerationSinks
 from modwarden.schemas import SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
 from modwarden.session import shared_dir
@@ -248,8 +248,6 @@ def review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on reviewed messages (ids mod 5 held out), save the model, score every accepted message."""
-    from modwarden.operators import classifier
-
     accepted = _accepted(spark, data_dir)
     model = classifier.train_hate_classifier(accepted, _review_labels(spark, data_dir))
     model.write().overwrite().save(shared_dir(spark, "hate_classifier"))
@@ -389,8 +387,6 @@ def hate_share_top_vs_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_crawled_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all stored pages into a new comments table keyed by comment_id; returns the table."""
-    from modwarden.plans import upsert
-
     table = shared_dir(spark, "comments_table")
     upsert.merge_pages(spark, _pages(spark, data_dir), table)
     return upsert.read_comments(spark, table)

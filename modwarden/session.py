@@ -51,3 +51,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def recommended_conf() -> dict[str, str]:
+    """Session settings the jobs are designed around.
+
+    * UTC session time: comment times, hours and days are UTC.
+    * Adaptive execution with partition coalescing and skew-join splitting:
+      joins on a hot video are split at run time.
+    * RocksDB state store: the streams keep per-message and per-group
+      state that outgrows executor memory on a large topic.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+
+
+def build_session(app_name: str = "modwarden", **overrides: str) -> SparkSession:
+    """A session with :func:`recommended_conf` applied (``overrides`` win)."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**recommended_conf(), **overrides}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()

@@ -92,3 +92,15 @@ def test_published_harvest_messages_decode(spark):
     with_text = rows.where("text IS NOT NULL").count()
     assert decoded.where("error IS NULL").count() == with_text
     assert decoded.where("error IS NOT NULL AND error <> 'no_text'").count() == 0
+
+
+def test_command_line_harvest(spark, scratch):
+    from modwarden import cli
+    from modwarden.sources import topics
+
+    folder = data("sf0.001")
+    cli.main(["harvest", "--data", folder, "--topic", f"{scratch}/topic"])
+    published = topics.read_messages(spark, f"{scratch}/topic").count()
+    expected = harvest.harvest_comments(read_table(spark, folder, "search_responses"),
+                                        read_table(spark, folder, "thread_pages")).count()
+    assert published == expected
