@@ -51,18 +51,24 @@ def table_name(flagged_table: str = FLAGGED_TABLE, normal_table: str = NORMAL_TA
     return F.when(is_flagged(), flagged_table).otherwise(normal_table)
 
 
-def project_results(df: DataFrame, keep: list[str] | None = None, na_as_nan: bool = False) -> DataFrame:
+def project_results(
+    df: DataFrame, keep: list[str] | None = None, na_as_nan: bool = False, wire: bool = False
+) -> DataFrame:
     """Conform moderated comments to the eight result columns.
 
     ``timestamp`` is parsed strictly (ISO-8601 to UTC, else null); the text
     is the original one.  ``keep`` names extra leading columns such as
     message_id.  ``na_as_nan`` writes failed scores as NaN instead of null.
+    ``wire`` gives the topic form instead: the original time string, and
+    ``extras`` kept for re-encoding.
     """
     score = F.col("score").cast("double")
     if na_as_nan:
         score = F.coalesce(score, F.lit(float("nan")))
     cols = [F.col(k) for k in (keep or [])]
-    cols += [parse_comment_time("timestamp").alias("timestamp")]
+    cols += [F.col("timestamp") if wire else parse_comment_time("timestamp").alias("timestamp")]
     cols += [F.col(f) for f in RESULT_FIELDS if f not in ("timestamp", "score", "sentiment")]
     cols += [score.alias("score"), F.col("sentiment")]
+    if wire and "extras" in df.columns:
+        cols.append(F.col("extras"))
     return df.select(*cols)

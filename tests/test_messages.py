@@ -87,3 +87,33 @@ def test_unique_deliveries_both_ways(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     plan = a._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+from hypothesis import given, settings, strategies as st
+
+_scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                     st.floats(allow_nan=False, allow_infinity=False, width=32),
+                     st.text(st.characters(blacklist_categories=("Cs",)), max_size=12))
+_values = st.recursive(_scalars, lambda inner: st.one_of(
+    st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=5), inner, max_size=3)), max_leaves=6)
+_members = st.dictionaries(
+    st.one_of(st.sampled_from(["text", "timestamp", "user_id", "video_id", "likes", "score"]), st.text(max_size=4)),
+    _values, max_size=6)
+
+
+def _payloads():
+    # Made-up payloads: JSON objects and values, sometimes escaped, cut off or byte-corrupted.
+    doc = st.one_of(_members, _values).flatmap(
+        lambda v: st.sampled_from([True, False]).map(lambda ascii_only: json.dumps(v, ensure_ascii=ascii_only)))
+    raw = doc.map(lambda s: s.encode("utf-8"))
+    cut = st.tuples(raw, st.integers(0, 40)).map(lambda t: t[0][: max(0, len(t[0]) - t[1])])
+    junk = st.tuples(raw, st.binary(min_size=1, max_size=3)).map(lambda t: t[0] + t[1])
+    return st.one_of(raw, raw, cut, junk)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_payloads(), min_size=1, max_size=30))
+def test_random_payloads_match_model(spark, payloads):
+    got = _decode_rows(spark, payloads)
+    for i, p in enumerate(payloads):
+        _check(got[i], p)

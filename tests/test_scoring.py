@@ -83,3 +83,14 @@ def test_projected_timestamp(spark):
     assert str(rows[0].timestamp) == "2026-03-02 01:20:53"
     assert str(rows[1].timestamp) == "2026-03-02 00:00:00.500000"
     assert all(r.timestamp is None for r in rows[2:])
+
+
+def test_projection_forms(spark):
+    df = spark.createDataFrame(
+        [("2026-03-02T03:20:53+02:00", "t", None, None, None, "v", None, "NA", {"likes": "3"})],
+        "timestamp string, text string, user_name string, user_id string, user_profile string, "
+        "video_id string, score double, sentiment string, extras map<string,string>")
+    nan = routing.project_results(df, na_as_nan=True).first()
+    assert math.isnan(nan.score) and nan.sentiment == "NA"
+    wire = routing.project_results(df, wire=True).first()
+    assert wire.timestamp == "2026-03-02T03:20:53+02:00" and wire.extras == {"likes": "3"}
