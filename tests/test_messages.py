@@ -117,3 +117,13 @@ def test_random_payloads_match_model(spark, payloads):
     got = _decode_rows(spark, payloads)
     for i, p in enumerate(payloads):
         _check(got[i], p)
+
+
+def test_trailing_content_is_rejected(spark):
+    # Made-up payloads: a complete value followed by more text.
+    glued = [b'{"text": "a"}}', b'{"text": "a"}{"b": 1}', b'{"text": "a"} {"b": 1}', b'{"text": "a"}]',
+             b'[1]]', b'5 6', b'true false', b'{"text": "{not a brace}"}', b'{"text": "\\u007b"}',
+             b'{"text": "a", "n": [1, {"b": [2]}]}']
+    got = _decode_rows(spark, glued)
+    for i, p in enumerate(glued):
+        _check(got[i], p)
