@@ -68,40 +68,38 @@ def _string_member(members: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _count(text: Column, ch: str) -> Column:
-    """Occurrences of one character (translate deletes it; no regular expression)."""
-    return F.length(text) - F.length(F.translate(text, ch, ""))
+_NOT_BRACKET = "[^\\[\\]{}]"
+# JSON escapes of the four bracket characters, with the character each stands for.
+_ESCAPED_BRACKETS = [("007b", "{"), ("007d", "}"), ("005b", "["), ("005d", "]")]
 
 
-def _count_escaped(text: Column, hex4: str) -> Column:
-    """Occurrences of the JSON escape \\u<hex4>, in either case."""
-    return (F.length(text) - F.length(F.regexp_replace(text, f"(?i)\\\\u{hex4}", ""))) / 6
+def _bracket_sequence(text: Column) -> Column:
+    """The brackets of ``text`` in order, escaped ones (\\u007b ...) read as brackets."""
+    unescaped = text
+    for hex4, ch in _ESCAPED_BRACKETS:
+        unescaped = F.regexp_replace(unescaped, f"(?i)\\\\u{hex4}", ch)
+    # Escaped brackets are rare: one scan decides whether they need replacing.
+    text = F.when(text.rlike("(?i)\\\\u00[57][bd]"), unescaped).otherwise(text)
+    return F.regexp_replace(text, _NOT_BRACKET, "")
 
 
-def _single_value(text: Column, parsed: Column, members: Column) -> Column:
+def _single_value(text: Column, parsed: Column, members: Column, canonical: Column) -> Column:
     """True when the payload holds nothing but the parsed value (and JSON white space).
 
     Spark's JSON parsers stop after the first complete value, so trailing
     text is checked here.  Objects and arrays: the last significant
-    character closes the value, and the payload has exactly the brackets of
-    the value's canonical form (escaped brackets inside strings counted as
-    brackets) -- a glued second value or a stray closing bracket adds some.
-    Scalars must match their whole grammar.
+    character closes the value, and the payload's brackets, in order, are
+    exactly those of the value's canonical form (``canonical``, its
+    re-serialisation) -- a glued second value or a stray closing bracket
+    adds some.  Scalars must match their whole grammar.
     """
     last = F.regexp_extract(text, f"([^ \\t\\n\\r]){_JSON_SPACE}\\z", 1)
     kind = F.schema_of_variant(parsed)
-    canonical = F.to_json(parsed)
-    # Escaped brackets are rare: one scan decides whether they need counting.
-    has_escaped = text.rlike("(?i)\\\\u00[57][bd]")
-    balanced = None
-    for ch, hex4 in (("{", "007b"), ("}", "007d"), ("[", "005b"), ("]", "005d")):
-        escaped = F.when(has_escaped, _count_escaped(text, hex4)).otherwise(F.lit(0))
-        same = (_count(text, ch) + escaped) == _count(canonical, ch)
-        balanced = same if balanced is None else balanced & same
+    same_brackets = _bracket_sequence(text) == F.regexp_replace(canonical, _NOT_BRACKET, "")
     space = _JSON_SPACE
     return (
-        F.when(members.isNotNull(), (last == "}") & balanced)
-        .when(kind.startswith("ARRAY"), (last == "]") & balanced)
+        F.when(members.isNotNull(), (last == "}") & same_brackets)
+        .when(kind.startswith("ARRAY"), (last == "]") & same_brackets)
         .when(kind == "STRING", last == '"')
         .when(kind.isin("VOID", "BOOLEAN"), text.rlike(f"^{space}(true|false|null){space}$"))
         .otherwise(text.rlike(f"^{space}-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?{space}$"))
@@ -126,11 +124,11 @@ def decode_comments(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     staged = src.select(
         "message_id", "publish_time",
         utf8.alias("_utf8"), text.alias("_text"), parsed.alias("_v"), members.alias("_m"),
-    )
+    ).withColumn("_canon", F.to_json("_v"))
     m = F.col("_m")
     error = (
         F.when(~F.col("_utf8"), "bad_utf8")
-        .when(F.col("_v").isNull() | ~_single_value(F.col("_text"), F.col("_v"), m), "bad_json")
+        .when(F.col("_v").isNull() | ~_single_value(F.col("_text"), F.col("_v"), m, F.col("_canon")), "bad_json")
         .when(m.isNull(), "not_object")
         .when(~F.coalesce(F.schema_of_variant(F.try_element_at(m, F.lit("text"))) == "STRING", F.lit(False)),
               "no_text")
