@@ -74,7 +74,7 @@ _ESCAPED_BRACKETS = [("007b", "{"), ("007d", "}"), ("005b", "["), ("005d", "]")]
 
 
 def _bracket_sequence(text: Column) -> Column:
-    """The brackets of ``text`` in order, escaped ones (\\u007b ...) read as brackets."""
+    """The brackets of ``text``, escaped ones (\\u007b ...) read as brackets."""
     unescaped = text
     for hex4, ch in _ESCAPED_BRACKETS:
         unescaped = F.regexp_replace(unescaped, f"(?i)\\\\u{hex4}", ch)
@@ -88,14 +88,18 @@ def _single_value(text: Column, parsed: Column, members: Column, canonical: Colu
 
     Spark's JSON parsers stop after the first complete value, so trailing
     text is checked here.  Objects and arrays: the last significant
-    character closes the value, and the payload's brackets, in order, are
-    exactly those of the value's canonical form (``canonical``, its
-    re-serialisation) -- a glued second value or a stray closing bracket
-    adds some.  Scalars must match their whole grammar.
+    character closes the value, and the payload has exactly the brackets
+    of the value's canonical form (``canonical``, its re-serialisation) --
+    a glued second value or a stray closing bracket adds some.  Scalars
+    must match their whole grammar.
     """
     last = F.regexp_extract(text, f"([^ \\t\\n\\r]){_JSON_SPACE}\\z", 1)
     kind = F.schema_of_variant(parsed)
-    same_brackets = _bracket_sequence(text) == F.regexp_replace(canonical, _NOT_BRACKET, "")
+    # The canonical form lists object members in sorted order, so the brackets are
+    # compared as multisets (sorted characters), not as sequences.
+    same_brackets = F.array_sort(F.split(_bracket_sequence(text), "")) == F.array_sort(
+        F.split(F.regexp_replace(canonical, _NOT_BRACKET, ""), "")
+    )
     space = _JSON_SPACE
     return (
         F.when(members.isNotNull(), (last == "}") & same_brackets)
