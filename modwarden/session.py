@@ -43,6 +43,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_dir(spark: SparkSession, purpose: str) -> str:
+    """As :func:`shared_dir`, but made at once and removed with all it holds when the session's JVM ends."""
+    folder = shared_dir(spark, purpose)
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return folder
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and forget how it was computed.
 
