@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modwarden.llm import exact, language, lines, packing, personal_data, simhash
-from modwarden.session import cut_lineage
+from modwarden.llm import exact, language, lines, packing, personal_data, simhash, warc
+from modwarden.session import cut_lineage, temporary_dir
 from modwarden.sources.tables import read_table
 
 
@@ -62,3 +62,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur in an earlier one."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives and list what the archives hold."""
+    warc.register(spark)
+    folder = f"{temporary_dir(spark, 'archives')}/pages"
+    warc.page_records(read_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
+    responses = spark.read.format("warc").load(folder).where("record_type = 'response'").drop("payload")
+    headers = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"
+    revisits = spark.read.format("warc").schema(headers).load(folder).where("record_type = 'revisit'")
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return responses.select(revisits.columns).unionByName(revisits).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
