@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modwarden.session import cut_lineage
 
 
+def spanning_forest(n: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For nodes 0 to ``n - 1``: one edge per node to the lowest node it is connected with, in place of all edges."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[left], root[right])
+        before = root.copy()
+        np.minimum.at(root, root[left], low)
+        np.minimum.at(root, root[right], low)
+        root = root[root]
+        if (root == before).all():
+            node = np.flatnonzero(root != np.arange(n))
+            return node, root[node]
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
     """Per node ``u`` its lowest neighbour.  Written out, so that the join that follows
     shuffles both sides itself and adaptive execution can split a node with many edges."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modwarden.llm import exact, language, lines, packing, personal_data, simhash, warc
+from modwarden.llm import exact, language, lines, packing, personal_data, simhash, vectors, warc
 from modwarden.session import cut_lineage, temporary_dir
 from modwarden.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.select(revisits.columns).unionByName(revisits).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
+    return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)

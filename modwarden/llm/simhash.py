@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modwarden.llm.graph import connected_components
+from modwarden.llm.graph import connected_components, spanning_forest
 from modwarden.session import cut_lineage
 
 LOW_BITS = 0x5555555555555555  # the lower bit of each two-bit segment
@@ -81,20 +81,6 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _forest(n: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One edge per node to the lowest node it is connected with, in place of all edges."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[left], root[right])
-        before = root.copy()
-        np.minimum.at(root, root[left], low)
-        np.minimum.at(root, root[right], low)
-        root = root[root]
-        if (root == before).all():
-            node = np.flatnonzero(root != np.arange(n))
-            return node, root[node]
-
-
 def _near(cells: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Spanning edges, as positions, of the near fingerprints that share a cell; ``cells`` is sorted."""
     codes, n = embed(bits), len(cells)
@@ -107,9 +93,9 @@ def _near(cells: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarra
         near = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= distance]
         left, right = np.concatenate((left, near)), np.concatenate((right, near + step))
         if len(left) > 4 * n:
-            left, right = _forest(n, left, right)
+            left, right = spanning_forest(n, left, right)
         step += 1
-    return _forest(n, left, right)
+    return spanning_forest(n, left, right)
 
 
 def _link_cells(distance: int):
