@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modwarden.llm import exact, language, lines, packing, personal_data, simhash, vectors, warc
+from modwarden.llm import exact, language, lines, packing, personal_data, segmentation, simhash, vectors, warc
 from modwarden.session import cut_lineage, temporary_dir
 from modwarden.sources.tables import read_table
 
@@ -81,3 +81,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, at a cosine of 0.95 or more."""
     return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in vocabulary pieces, the scores of its three best segmentations, and whether
+    decoding gives the text back."""
+    docs, model = read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
+    decoded = segmentation.decode(segmentation.encode(docs, model), model)
+    return decoded.select("doc_id", "ids", "scores", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
