@@ -74,7 +74,8 @@ class Segmenter:
                 score = len(spelt) * self.byte_score
                 ends[start + 1].append((start, score, spelt))
                 forward[start + 1] = max(forward[start + 1], forward[start] + score)
-        # entries: priority, order of arrival, position, score of what follows it, its pieces
+        # entries: priority, order of arrival, position, score of what follows it, its pieces;
+        # of equal priorities the latest goes first, so that ties lead straight to the front
         queue, arrived, out = [(-forward[n], 0, n, 0.0, None)], 0, []
         while queue and len(out) < self.best:
             _, _, at, behind, path = heapq.heappop(queue)
@@ -85,7 +86,7 @@ class Segmenter:
                     path = path[1]
                 out.append((behind, ids))
             for start, score, ids in ends[at]:
-                arrived += 1
+                arrived -= 1
                 heapq.heappush(queue, (-(forward[start] + score + behind), arrived, start, score + behind, (ids, path)))
         return out
 
