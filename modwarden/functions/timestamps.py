@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 # Date, 'T', time, optional fraction, then 'Z' or a +HH:MM / -HH:MM offset.
 ISO_INSTANT = (
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\\z"
 )
 
 
+def utc_hour(timestamp: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3600) * 3600)
+
+
+def utc_day(timestamp: Column) -> Column:
+    """The UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def parse_comment_time(c) -> Column:
     """ISO-8601 string -> UTC timestamp; any other layout or an impossible value gives null.
 

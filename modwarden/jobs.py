@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modwarden.functions import text
+from modwarden.functions.timestamps import parse_comment_time
 from modwarden.operators import classifier, crawl, messages, reviews, routing, search, threads
 from modwarden.operators.routing import HATE_THRESHOLD, split_routes
 from modwarden.operators.scoring import term_occurrences
 from modwarden.plans import harvest, moderation, reports, upsert
 from modwarden.plans.moderation import ModerationSinks
-from modwarden.schemas import SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
-from modwarden.session import shared_dir
+from modwarden.schemas import COMMENT_FIELDS, SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
+from modwarden.session import shared_dir, temporary_dir
 from modwarden.sources import topics
 from modwarden.sources.sinks import write_batch
-from modwarden.sources.tables import read_table
+from modwarden.sources.tables import read_table, table_path
 from modwarden.streaming import moderate as live
 
 
@@ -39,20 +40,32 @@ def _accepted(spark, data_dir) -> DataFrame:
     return messages.accepted(messages.decode_comments(_messages(spark, data_dir)))
 
 
-def _scored(spark, data_dir) -> DataFrame:
-    """Accepted messages cleaned, scored and labelled in one staged pass, read back.
+def _staged(scored: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of the accepted messages, written once and read back.
 
-    Reports filter and aggregate this materialised copy, the way they would
-    read the moderation job's output in production.
+    A filter on scored rows would be inlined into the scan and score every comment twice; on the
+    written copy it is a scan predicate.  The copy goes when the session ends.
     """
-    decoded = messages.decode_comments(_messages(spark, data_dir))
-    staged = moderation.stage_batch(decoded, _scorer(spark, data_dir), shared_dir(spark, "scored"), "backlog")
-    return messages.accepted(staged).drop("error", "table_name")
+    folder = f"{temporary_dir(scored.sparkSession, 'scored')}/rows"
+    scored.select(*columns, "error").write.parquet(folder)
+    return messages.accepted(scored.sparkSession.read.parquet(folder)).drop("error")
+
+
+def _scored(spark, data_dir, reviewed_only: bool = False) -> DataFrame:
+    """Every message cleaned, scored and labelled, rejects included (with null text and score).
+
+    ``reviewed_only`` keeps messages with a review, before any payload is decoded.
+    """
+    raw = _messages(spark, data_dir)
+    if reviewed_only:
+        raw = raw.join(read_table(spark, data_dir, "review_labels").select("message_id"), "message_id", "left_semi")
+    return moderation.score_comments(messages.decode_comments(raw), _scorer(spark, data_dir), keep_rejects=True)
 
 
 def _results(spark, data_dir) -> DataFrame:
-    """The moderation job's rows: message_id, table_name and the eight result columns."""
-    return moderation.routed_results(_scored(spark, data_dir))
+    """What reports count of the moderation job's rows: whose comment, where, when, and its label."""
+    scored = _scored(spark, data_dir).withColumn("timestamp", parse_comment_time("timestamp"))
+    return _staged(scored, ["message_id", "user_id", "video_id", "timestamp", "score", "sentiment"])
 
 
 def _step(name: str):
@@ -109,7 +122,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderated messages in the eight-column result shape, keyed by message_id."""
-    return _project(_scored(spark, data_dir))
+    return _project(_staged(_scored(spark, data_dir), ["message_id", *COMMENT_FIELDS, "score", "sentiment"]))
 
 
 def _project(scored: DataFrame) -> DataFrame:
@@ -118,7 +131,8 @@ def _project(scored: DataFrame) -> DataFrame:
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moderated message as the JSON text sent on the alert topic."""
-    return messages.encode_records(_scored(spark, data_dir))
+    columns = ["message_id", *COMMENT_FIELDS, "extras", "score", "sentiment"]
+    return messages.encode_records(_staged(_scored(spark, data_dir), columns))
 
 
 def _moderated_into_sinks(spark: SparkSession, data_dir: str, purpose: str):
@@ -198,13 +212,14 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.repeated_comment_texts(_scored(spark, data_dir))
+    return reports.repeated_comment_texts(_staged(_scored(spark, data_dir), ["user_id", "clean_text"]))
 
 
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active lexicon term: messages containing it and total occurrences (zeros listed)."""
     scorer = _scorer(spark, data_dir)
-    cleaned = _scored(spark, data_dir)
+    # A rejected message has no text and so no term; nothing needs filtering.
+    cleaned = moderation.clean_comments(messages.decode_comments(_messages(spark, data_dir)))
     hits = (
         term_occurrences(scorer, cleaned, "message_id")
         .groupBy("term")
@@ -223,17 +238,21 @@ def _review_labels(spark, data_dir) -> DataFrame:
     return reviews.resolve_review_labels(read_table(spark, data_dir, "review_labels"))
 
 
+def _reviewed(spark, data_dir) -> DataFrame:
+    return _staged(_scored(spark, data_dir, reviewed_only=True), ["message_id", "score", "sentiment"])
+
+
 def scorer_agreement_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.scorer_agreement(_scored(spark, data_dir), _review_labels(spark, data_dir))
+    return reviews.scorer_agreement(_reviewed(spark, data_dir), _review_labels(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.threshold_sweep(_scored(spark, data_dir), _review_labels(spark, data_dir))
+    return reviews.threshold_sweep(_reviewed(spark, data_dir), _review_labels(spark, data_dir))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreviewed accepted messages whose lexicon score lies within 0.1 of the threshold."""
-    return reviews.review_queue(_scored(spark, data_dir), read_table(spark, data_dir, "review_labels"),
+    return reviews.review_queue(_results(spark, data_dir), read_table(spark, data_dir, "review_labels"),
                                 HATE_THRESHOLD)
 
 
@@ -326,8 +345,12 @@ def _pages(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "thread_pages", schema=THREAD_PAGES_COMMENTS)
 
 
+def _page_index(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "thread_pages", schema=THREAD_PAGES_INDEX)
+
+
 def fetch_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.fetch_comment_pages(read_table(spark, data_dir, "thread_pages", schema=THREAD_PAGES_INDEX))
+    return crawl.fetch_comment_pages(_page_index(spark, data_dir))
 
 
 def extract_top_level_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +375,8 @@ def publish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top videos of every search -> latest crawl -> reached pages -> comments, published as JSON."""
-    rows = harvest.harvest_comments(_responses(spark, data_dir), _pages(spark, data_dir))
+    rows = harvest.harvest_comments(_responses(spark, data_dir), _pages(spark, data_dir),
+                                    index=_page_index(spark, data_dir))
     staged = shared_dir(spark, "harvest")
     rows.write.parquet(f"{staged}/comments")
     out = spark.read.parquet(f"{staged}/comments")
@@ -361,16 +385,18 @@ def harvest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_chain_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harvest.crawl_chain_status(_pages(spark, data_dir))
+    return harvest.crawl_chain_status(_pages(spark, data_dir), _page_index(spark, data_dir))
 
 
 def thread_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harvest.thread_flag_summary(_pages(spark, data_dir), _scorer(spark, data_dir))
+    return harvest.thread_flag_summary(_pages(spark, data_dir), _scorer(spark, data_dir),
+                                       index=_page_index(spark, data_dir))
 
 
 def moderate_harvested_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderate crawled comments straight from the pages; hate rows and the rest go to two tables."""
-    rows = harvest.moderate_harvested_threads(_pages(spark, data_dir), _scorer(spark, data_dir))
+    rows = harvest.moderate_harvested_threads(_pages(spark, data_dir), _scorer(spark, data_dir),
+                                              index=_page_index(spark, data_dir))
     root = shared_dir(spark, "harvested")
     rows.write.parquet(f"{root}/all")
     out = spark.read.parquet(f"{root}/all")
@@ -381,7 +407,8 @@ def moderate_harvested_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hate_share_top_vs_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = harvest.moderate_harvested_threads(_pages(spark, data_dir), _scorer(spark, data_dir))
+    rows = harvest.moderate_harvested_threads(_pages(spark, data_dir), _scorer(spark, data_dir),
+                                              index=_page_index(spark, data_dir))
     return harvest.hate_share_top_vs_replies(rows)
 
 
@@ -398,7 +425,8 @@ _ONCE = {"availableNow": True}
 
 
 def message_stream(spark, data_dir, max_files_per_trigger: int | None = None) -> DataFrame:
-    return topics.read_comment_stream(spark, data_dir, glob="comment_messages.parquet",
+    # As a pattern, the table's path names a single file as well as a folder of part files.
+    return topics.read_comment_stream(spark, f"{table_path(data_dir, 'comment_messages')}*",
                                       max_files_per_trigger=max_files_per_trigger)
 
 

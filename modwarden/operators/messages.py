@@ -20,8 +20,6 @@ from modwarden.schemas import COMMENT_FIELDS, RESULT_FIELDS
 
 REJECT_REASONS = ["bad_utf8", "bad_json", "not_object", "no_text"]
 
-_JSON_SPACE = "[ \\t\\n\\r]*"
-
 
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
@@ -68,46 +66,15 @@ def _string_member(members: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-_NOT_BRACKET = "[^\\[\\]{}]"
-# JSON escapes of the four bracket characters, with the character each stands for.
-_ESCAPED_BRACKETS = [("007b", "{"), ("007d", "}"), ("005b", "["), ("005d", "]")]
-
-
-def _bracket_sequence(text: Column) -> Column:
-    """The brackets of ``text``, escaped ones (\\u007b ...) read as brackets."""
-    unescaped = text
-    for hex4, ch in _ESCAPED_BRACKETS:
-        unescaped = F.regexp_replace(unescaped, f"(?i)\\\\u{hex4}", ch)
-    # Escaped brackets are rare: one scan decides whether they need replacing.
-    text = F.when(text.rlike("(?i)\\\\u00[57][bd]"), unescaped).otherwise(text)
-    return F.regexp_replace(text, _NOT_BRACKET, "")
-
+def _single_value(text: Column) -> Column:
+    """``array<variant>`` of the payload's JSON value and its digest; anything else if it isn't one value.
 
-def _single_value(text: Column, parsed: Column, members: Column, canonical: Column) -> Column:
-    """True when the payload holds nothing but the parsed value (and JSON white space).
-
-    Spark's JSON parsers stop after the first complete value, so trailing
-    text is checked here.  Objects and arrays: the last significant
-    character closes the value, and the payload has exactly the brackets
-    of the value's canonical form (``canonical``, its re-serialisation) --
-    a glued second value or a stray closing bracket adds some.  Scalars
-    must match their whole grammar.
+    Spark's JSON parser stops after the first complete value.  The payload is therefore parsed as
+    the first of two array elements, the second being a digest of the payload, which text that
+    ends the array early or adds elements cannot put in its place.
     """
-    last = F.regexp_extract(text, f"([^ \\t\\n\\r]){_JSON_SPACE}\\z", 1)
-    kind = F.schema_of_variant(parsed)
-    # The canonical form lists object members in sorted order, so the brackets are
-    # compared as multisets (sorted characters), not as sequences.
-    same_brackets = F.array_sort(F.split(_bracket_sequence(text), "")) == F.array_sort(
-        F.split(F.regexp_replace(canonical, _NOT_BRACKET, ""), "")
-    )
-    space = _JSON_SPACE
-    return (
-        F.when(members.isNotNull(), (last == "}") & same_brackets)
-        .when(kind.startswith("ARRAY"), (last == "]") & same_brackets)
-        .when(kind == "STRING", last == '"')
-        .when(kind.isin("VOID", "BOOLEAN"), text.rlike(f"^{space}(true|false|null){space}$"))
-        .otherwise(text.rlike(f"^{space}-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?{space}$"))
-    )
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]'))
+    return F.try_parse_json(wrapped).try_cast("array<variant>")
 
 
 def decode_comments(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -123,16 +90,17 @@ def decode_comments(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     src = unique_deliveries(messages) if dedupe else messages
     text = F.col("data").cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    members = parsed.try_cast("map<string,variant>")
-    staged = src.select(
-        "message_id", "publish_time",
-        utf8.alias("_utf8"), text.alias("_text"), parsed.alias("_v"), members.alias("_m"),
-    ).withColumn("_canon", F.to_json("_v"))
+    # An object may repeat a member name; its last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = src.select("message_id", "publish_time", utf8.alias("_utf8"), F.when(utf8, F.sha2(text, 256)).alias("_digest"),
+                        F.when(utf8, _single_value(text)).alias("_pair"))
+    single = (F.size("_pair") == 2) & (F.get("_pair", F.lit(1)).try_cast("string") == F.col("_digest"))
+    staged = parsed.select("message_id", "publish_time", "_utf8", F.coalesce(single, F.lit(False)).alias("_single"),
+                           F.get("_pair", F.lit(0)).try_cast("map<string,variant>").alias("_m"))
     m = F.col("_m")
     error = (
         F.when(~F.col("_utf8"), "bad_utf8")
-        .when(F.col("_v").isNull() | ~_single_value(F.col("_text"), F.col("_v"), m, F.col("_canon")), "bad_json")
+        .when(~F.col("_single"), "bad_json")
         .when(m.isNull(), "not_object")
         .when(~F.coalesce(F.schema_of_variant(F.try_element_at(m, F.lit("text"))) == "STRING", F.lit(False)),
               "no_text")

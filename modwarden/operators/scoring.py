@@ -11,6 +11,7 @@ A scorer is any ``DataFrame -> DataFrame`` that adds ``score double`` in
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,9 +26,12 @@ from modwarden.session import cut_lineage
 # Token: a maximal run of letters (Unicode general category L).
 NON_LETTER_RUN = "[^\\p{L}]+"
 
-# Lexicons up to this many distinct terms are inlined into the plan as a literal
-# map (a few MB at most); larger ones are joined instead.
+# Lexicons up to this many distinct terms are inlined into the plan (a few MB at
+# most); larger ones are joined instead.
 MAX_INLINE_TERMS = 50_000
+# Spark searches a map entry by entry, so an inlined lexicon is an array of maps of
+# about this many terms each, addressed by the term's hash.
+TERMS_PER_BUCKET = 4
 
 
 def prepare_lexicon(terms: DataFrame) -> DataFrame:
@@ -58,8 +62,8 @@ class LexiconScorer:
     """Score ``clean_text`` by summing lexicon weights over its letter tokens.
 
     Adds ``hits int`` (matching token occurrences), ``s bigint`` (their
-    summed weight) and ``score double``.  Never fails, so ``score`` is
-    never null.
+    summed weight) and ``score double``.  A null text has no score; every
+    other text has one.
     """
 
     lexicon: DataFrame          # term, weight (see prepare_lexicon)
@@ -67,27 +71,29 @@ class LexiconScorer:
     max_inline_terms: int = MAX_INLINE_TERMS
 
     def __post_init__(self) -> None:
-        self._inline: Column | None = None
+        self._buckets: Column | None = None
         self._size: int | None = None
 
-    def _literal_map(self) -> Column | None:
+    def weight_lookup(self) -> Callable[[Column], Column] | None:
+        """Term -> weight as a column expression, or None for a lexicon that must be joined."""
         if self._size is None:
             self._size = self.lexicon.count()
             if self._size <= self.max_inline_terms:
                 # The size was just checked, so only a bounded lexicon reaches the driver.
-                rows = self.lexicon.collect()
-                keys = [r["term"] for r in rows]
-                weights = [int(r["weight"]) for r in rows]
-                self._inline = F.map_from_arrays(
-                    F.lit(keys).cast("array<string>"), F.lit(weights).cast("array<bigint>")
-                )
-        return self._inline
+                self._count = max(1, self._size // TERMS_PER_BUCKET)
+                maps: list[dict[str, int]] = [{} for _ in range(self._count)]
+                for r in self.lexicon.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(self._count))).collect():
+                    maps[r["bucket"]][r["term"]] = int(r["weight"])
+                self._buckets = F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>")
+        if self._buckets is None:
+            return None
+        return lambda t: F.try_element_at(F.get(self._buckets, F.pmod(F.xxhash64(t), F.lit(self._count)).cast("int")), t)
 
     def __call__(self, df: DataFrame) -> DataFrame:
-        lex = self._literal_map()
-        if lex is not None:
+        weight_of = self.weight_lookup()
+        if weight_of is not None:
             weights = F.filter(
-                F.transform(letter_tokens(self.text_col), lambda t: F.try_element_at(lex, t)),
+                F.transform(letter_tokens(self.text_col), weight_of),
                 lambda w: w.isNotNull(),
             )
             # The matched weights are computed once; hits and s both read that column.
@@ -114,7 +120,9 @@ class LexiconScorer:
             .agg(F.count("*").cast("int").alias("hits"), F.sum("weight").cast("bigint").alias("s"))
         )
         out = keyed.join(sums, "_row", "left").drop("_row")
-        out = out.withColumn("hits", F.coalesce("hits", F.lit(0))).withColumn("s", F.coalesce("s", F.lit(0).cast("bigint")))
+        known = F.col(self.text_col).isNotNull()
+        out = out.withColumn("hits", F.when(known, F.coalesce("hits", F.lit(0)))).withColumn(
+            "s", F.when(known, F.coalesce("s", F.lit(0).cast("bigint"))))
         return out.withColumn("score", score_from_sum(F.col("s")))
 
 
@@ -124,10 +132,10 @@ def term_occurrences(scorer: "LexiconScorer", df: DataFrame, key: str) -> DataFr
     With an inlined lexicon only the matching tokens are exploded, so the
     rows that reach the shuffle are hits, not every word of every comment.
     """
-    lex = scorer._literal_map()
+    weight_of = scorer.weight_lookup()
     tokens = letter_tokens(scorer.text_col)
-    if lex is not None:
-        matched = F.filter(tokens, lambda t: F.try_element_at(lex, t).isNotNull())
+    if weight_of is not None:
+        matched = F.filter(tokens, lambda t: weight_of(t).isNotNull())
         exploded = df.select(key, F.explode(matched).alias("term"))
     else:
         exploded = df.select(key, F.explode(tokens).alias("term")).join(

@@ -12,10 +12,14 @@ from modwarden.operators.routing import HATE_THRESHOLD, label_sentiment
 from modwarden.operators.search import take_top_videos
 from modwarden.plans.moderation import Scorer, clean_comments
 
+# A crawl's chosen videos and pages meet in so many places, since both may be many.
+FETCH_SALTS = 16
+
 HARVEST_KEYS = ["search_id", "video_rank", "step", "thread_pos", "reply_pos"]
 
 
-def harvest_comments(responses: DataFrame, pages: DataFrame, n: int = 10) -> DataFrame:
+def harvest_comments(responses: DataFrame, pages: DataFrame, n: int = 10,
+                     index: DataFrame | None = None) -> DataFrame:
     """Comments of the top ``n`` videos of every search, from each video's latest crawl.
 
     The chosen videos are joined to their latest crawl, the pages that
@@ -23,16 +27,19 @@ def harvest_comments(responses: DataFrame, pages: DataFrame, n: int = 10) -> Dat
     is on page_id, whose comment side is bounded by the page size (at
     most 100 threads and their embedded replies), so a video chosen by
     many searches spreads its output over all of its pages instead of one
-    key.  The joins on video_id and fetch_id carry one row per chosen video
-    on one side; when a hot video makes the other side skew, adaptive
-    execution's skew-join splitting (on by default) divides it.
+    key.  The join on fetch_id is salted, because a crawl of many pages may
+    be chosen by many searches.  ``index`` is the same pages read without
+    their comments; page chains are followed on it.
     """
+    index = pages if index is None else index
     chosen = take_top_videos(responses, n).where(F.col("video_id").isNotNull()).select(
         "search_id", "video_rank", "video_id"
     )
-    crawls = chosen.join(crawl.latest_crawls(pages), "video_id")
-    reached = crawl.fetch_comment_pages(pages).select("fetch_id", "step", "page_id")
-    chosen_pages = crawls.join(reached, "fetch_id").select("search_id", "video_rank", "step", "page_id")
+    crawls = chosen.join(crawl.latest_crawls(index), "video_id").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(FETCH_SALTS - 1))))
+    reached = crawl.fetch_comment_pages(index).select(
+        "fetch_id", "step", "page_id", F.pmod("step", F.lit(FETCH_SALTS)).alias("salt"))
+    chosen_pages = crawls.join(reached, ["fetch_id", "salt"]).select("search_id", "video_rank", "step", "page_id")
     comments = threads.flatten_comment_threads(pages)
     return chosen_pages.join(comments, "page_id").select(
         *HARVEST_KEYS, "timestamp", "text", "user_name", "user_id", "user_profile", "video_id"
@@ -44,9 +51,16 @@ def comment_messages(comments: DataFrame, keys: list[str]) -> DataFrame:
     return encode_comments(comments, keys)
 
 
-def reached_comments(pages: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Flattened comments of the pages every crawl reaches, with fetch_id and step."""
-    reached = crawl.fetch_comment_pages(pages).select("fetch_id", "step", "page_id")
+def reached_comments(pages: DataFrame, with_ids: bool = False, index: DataFrame | None = None,
+                     only: DataFrame | None = None) -> DataFrame:
+    """Flattened comments of the pages every crawl reaches, with fetch_id and step.
+
+    ``only`` names the crawls (fetch_id) that are wanted; their pages are chosen before any
+    comment is read.
+    """
+    reached = crawl.fetch_comment_pages(pages if index is None else index).select("fetch_id", "step", "page_id")
+    if only is not None:
+        reached = reached.join(only, "fetch_id", "left_semi")
     return reached.join(threads.flatten_comment_threads(pages, with_ids=with_ids), "page_id")
 
 
@@ -59,9 +73,10 @@ def moderate_comments(comments: DataFrame, scorer: Scorer, threshold: float = HA
     return label_sentiment(scored, threshold)
 
 
-def moderate_harvested_threads(pages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD) -> DataFrame:
+def moderate_harvested_threads(pages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD,
+                               index: DataFrame | None = None) -> DataFrame:
     """Backfill: every comment of every reached page, moderated, with its parsed time."""
-    rows = moderate_comments(reached_comments(pages), scorer, threshold)
+    rows = moderate_comments(reached_comments(pages, index=index), scorer, threshold)
     return rows.select(
         "fetch_id", "step", "thread_pos", "reply_pos", "video_id", "user_id",
         parse_comment_time("timestamp").alias("timestamp"), "text", "score", "sentiment",
@@ -78,10 +93,11 @@ def hate_share_top_vs_replies(moderated: DataFrame) -> DataFrame:
     return agg.withColumn("hate_share", F.col("hate").cast("double") / F.col("comments"))
 
 
-def thread_flag_summary(pages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD) -> DataFrame:
+def thread_flag_summary(pages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD,
+                        index: DataFrame | None = None) -> DataFrame:
     """Per thread of each video's latest crawl: comments, hate rows, and whether the opener is hate."""
-    latest = crawl.latest_crawls(pages).select("fetch_id")
-    rows = reached_comments(pages, with_ids=True).join(latest, "fetch_id", "left_semi")
+    latest = crawl.latest_crawls(pages if index is None else index).select("fetch_id")
+    rows = reached_comments(pages, with_ids=True, index=index, only=latest)
     moderated = moderate_comments(rows, scorer, threshold)
     hate = F.col("sentiment") == "hate"
     return moderated.groupBy("video_id", "thread_id").agg(
@@ -91,12 +107,13 @@ def thread_flag_summary(pages: DataFrame, scorer: Scorer, threshold: float = HAT
     )
 
 
-def crawl_chain_status(pages: DataFrame) -> DataFrame:
+def crawl_chain_status(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per crawl: stored and reached pages, threads, claimed versus embedded replies, and why it ends."""
-    nodes = crawl.crawl_pages(pages)
-    reached = crawl.reached_pages(pages)
-    ends = crawl.chain_ends(pages, reached)
-    stored = pages.groupBy("fetch_id").agg(
+    index = pages if index is None else index
+    nodes = crawl.crawl_pages(index)
+    reached = crawl.reached_pages(index)
+    ends = crawl.chain_ends(index, reached)
+    stored = index.groupBy("fetch_id").agg(
         F.countDistinct("page_token").alias("stored_pages"), F.min("video_id").alias("video_id")
     )
     on_path = reached.join(nodes, ["fetch_id", "page_token"]).select("fetch_id", "page_id", "threads")

@@ -86,6 +86,8 @@ class ModerationSinks:
     staging: str
     flagged_name: str = FLAGGED_TABLE
     normal_name: str = NORMAL_TABLE
+    alert_format: str = "text"
+    alert_options: dict | None = None
 
     @classmethod
     def under(cls, root: str) -> "ModerationSinks":
@@ -142,7 +144,7 @@ def moderate_into_sinks(
     flagged, rest = split_routes(staged)
     append_result_table(project_results(flagged), sinks.flagged_table, batch_id)
     append_result_table(project_results(rest), sinks.normal_table, batch_id)
-    append_messages(encode_records(flagged), sinks.alert_topic)
+    append_messages(encode_records(flagged), sinks.alert_topic, sinks.alert_format, sinks.alert_options)
     return staged
 
 

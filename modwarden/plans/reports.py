@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modwarden.functions.timestamps import parse_comment_time
+from modwarden.functions.timestamps import parse_comment_time, utc_day, utc_hour
 from modwarden.operators.messages import REJECT_REASONS
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++):
@@ -72,7 +72,7 @@ def user_flag_history(results: DataFrame) -> DataFrame:
 def flag_counts_by_hour(results: DataFrame) -> DataFrame:
     """Rows per (hour of comment time, label); a null time is its own hour."""
     return (
-        results.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "sentiment")
+        results.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "sentiment")
         .agg(F.count("*").alias("comments"))
     )
 
@@ -107,7 +107,7 @@ def publish_lag_by_day(decoded: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     """
     ts = parse_comment_time("timestamp")
     lag = (F.unix_micros("publish_time") - F.unix_micros(ts)).cast("double") / 1e6
-    rows = decoded.select(F.to_date("publish_time").alias("day"), lag.alias("lag"))
+    rows = decoded.select(utc_day(F.col("publish_time")).alias("day"), lag.alias("lag"))
     return rows.groupBy("day").agg(
         F.count("lag").alias("messages"),
         F.percentile_approx("lag", [0.5, 0.99], accuracy).alias("q"),

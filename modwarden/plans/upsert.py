@@ -13,6 +13,7 @@ uncommitted snapshot that the next merge overwrites.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,12 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 
 def _committed(spark: SparkSession, table: str) -> int | None:
+    """The newest committed version; None if there is no table yet.  Any other error is raised."""
     try:
         row = spark.read.parquet(f"{table}/ledger").agg(F.max("v")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row[0] is None else int(row[0])
 
@@ -55,6 +59,8 @@ def merge_pages(spark: SparkSession, pages: DataFrame, table: str) -> int | None
     if current is not None:
         seen = spark.read.parquet(f"{table}/ledger").select("page_id")
         pages = pages.join(seen, "page_id", "left_anti")
+        if pages.select("page_id").isEmpty():
+            return current
     incoming = _latest(comment_versions(pages))
     page_ids = pages.select("page_id").distinct()
     if current is None:

@@ -13,17 +13,11 @@ from modwarden.schemas import RESULT_FIELDS
 
 
 def write_batch(df: DataFrame, table: str, batch_id: str | int, fmt: str = "parquet") -> None:
-    """Write ``df`` as batch ``batch_id`` of ``table``, replacing an earlier write of that batch."""
-    from pyspark.sql import functions as F
-
-    (
-        df.withColumn("batch_id", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(table)
-    )
+    """Write ``df`` as batch ``batch_id`` of ``table``, replacing an earlier write of that batch.
+
+    A batch without rows is written too: it replaces earlier rows and can be read back.
+    """
+    df.write.mode("overwrite").format(fmt).save(f"{table}/batch_id={batch_id}")
 
 
 def append_result_table(results: DataFrame, table: str, batch_id: str | int, fmt: str = "parquet") -> None:

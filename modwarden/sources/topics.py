@@ -16,7 +16,11 @@ from modwarden.schemas import ALERT_MESSAGE, COMMENT_MESSAGES
 def append_messages(values: DataFrame, topic: str, fmt: str = "text", options: dict | None = None) -> None:
     """Append the ``value`` column, one message per line or record; nothing present is changed."""
     out = values.select(F.col("value").cast("string").alias("value"))
-    out.write.mode("append").format(fmt).options(**(options or {})).save(topic)
+    writer = out.write.mode("append").format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        writer.option("topic", topic).save()
+    else:
+        writer.save(topic)
 
 
 def read_messages(spark: SparkSession, topic: str, fmt: str = "text", options: dict | None = None) -> DataFrame:
@@ -24,6 +28,16 @@ def read_messages(spark: SparkSession, topic: str, fmt: str = "text", options: d
     return spark.read.format(fmt).options(**(options or {})).load(topic)
 
 
+def queue_messages(records: DataFrame) -> DataFrame:
+    """Queue records (``partition, offset, timestamp, value``) as ``message_id, publish_time, data``.
+
+    A record's place in its topic identifies it: the partition takes the upper 16 bits of the id.
+    """
+    place = F.shiftleft(F.col("partition").cast("bigint"), 47) + F.col("offset")
+    return records.select(place.alias("message_id"), F.col("timestamp").alias("publish_time"),
+                          F.col("value").alias("data"))
+
+
 def read_comment_stream(
     spark: SparkSession,
     path: str,
@@ -38,9 +52,10 @@ def read_comment_stream(
     message files inside ``path``; ``max_files_per_trigger`` bounds each
     micro-batch (for Kafka pass ``maxOffsetsPerTrigger`` in ``options``).
     """
+    if fmt == "kafka":
+        return queue_messages(spark.readStream.format(fmt).options(**(options or {})).option("subscribe", path).load())
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if fmt != "kafka":
-        reader = reader.schema(COMMENT_MESSAGES)
+    reader = reader.schema(COMMENT_MESSAGES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -48,13 +63,20 @@ def read_comment_stream(
     return reader.load(path)
 
 
-def read_flagged_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_flagged_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None,
+                        fmt: str = "text", options: dict | None = None) -> DataFrame:
     """The alert topic as a typed stream of flagged results (time kept as the original string).
 
     Unknown members are ignored and JSON null gives null.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        return parse_alerts(reader.option("subscribe", topic).load())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.load(topic)
-    return raw.select(F.from_json("value", ALERT_MESSAGE).alias("m")).select("m.*")
+    return parse_alerts(reader.load(topic))
+
+
+def parse_alerts(records: DataFrame) -> DataFrame:
+    """The ``value`` of each record, text or binary, as a typed result."""
+    return records.select(F.from_json(F.col("value").cast("string"), ALERT_MESSAGE).alias("m")).select("m.*")

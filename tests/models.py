@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-import re
+import unicodedata
 
 SHORT_FORMS = {
     "ain't": "are not", "'s": " is", "i'm": "i am", "aren't": "are not",
@@ -14,22 +14,89 @@ SHORT_FORMS = {
 COMMENT_FIELDS = ["timestamp", "text", "user_name", "user_id", "user_profile", "video_id"]
 
 
-def trim_whitespace(s): return s.strip()
-def drop_break_and_hash_chars(s): return s.replace("\n", "").replace("\\", "").replace("#", "")
-def ampersand_to_space(s): return s.replace("&", " ")
-def collapse_whitespace(s): return " ".join(s.split())
-def strip_html_tags(s): return re.sub("<[^>]+>", "", s)
-def remove_mentions_and_urls(s): return re.sub(r"(?:@|htt://|https?://|www)\S+", "", s)
-def remove_punctuation(s): return re.sub("[-+.^:,!]", "", s)
-def drop_numeric_tokens(s): return " ".join(t for t in s.split() if not t.isdigit())
+SPACES = {*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
+LINK_STARTS = ("@", "htt://", "http://", "https://", "www")
+
+
+def is_space(c):
+    return ord(c) in SPACES
+
+
+def words(s):
+    """Maximal runs of characters that are not white space."""
+    found = [""]
+    for c in s:
+        if not is_space(c):
+            found[-1] += c
+        elif found[-1]:
+            found.append("")
+    return [w for w in found if w]
+
+
+def without(s, unwanted):
+    return "".join(c for c in s if c not in unwanted)
+
+
+def trim_whitespace(s):
+    inked = [i for i, c in enumerate(s) if not is_space(c)]
+    return s[inked[0]:inked[-1] + 1] if inked else ""
+
+
+def drop_break_and_hash_chars(s):
+    return without(s, "\n\\#")
+
+
+def ampersand_to_space(s):
+    return "".join(" " if c == "&" else c for c in s)
+
+
+def collapse_whitespace(s):
+    return " ".join(words(s))
+
+
+def strip_html_tags(s):
+    out, at = "", 0
+    while at < len(s):
+        end = s.find(">", at + 1) if s[at] == "<" else -1
+        if end > at + 1:
+            at = end + 1
+        else:
+            out, at = out + s[at], at + 1
+    return out
+
+
+def remove_mentions_and_urls(s):
+    out, at = "", 0
+    while at < len(s):
+        start = next((x for x in LINK_STARTS if s.startswith(x, at)), None)
+        end = at + len(start or "")
+        if start and end < len(s) and not is_space(s[end]):
+            while end < len(s) and not is_space(s[end]):
+                end += 1
+            at = end
+        else:
+            out, at = out + s[at], at + 1
+    return out
+
+
+def remove_punctuation(s):
+    return without(s, "-+.^:,!")
+
+
+def drop_numeric_tokens(s):
+    return " ".join(w for w in words(s) if any(unicodedata.digit(c, None) is None for c in w))
 
 
 def remove_emoji(s):
     return "".join(c for c in s if not (ord(c) >= 0x24C2 or ord(c) in (0x200D, 0x231A, 0x23CF, 0x23E9)))
 
 
-def lowercase_and_trim(s): return s.lower().strip()
-def expand_short_forms(s): return " ".join(SHORT_FORMS.get(t, t) for t in s.split())
+def lowercase_and_trim(s):
+    return trim_whitespace(s.lower())
+
+
+def expand_short_forms(s):
+    return " ".join(SHORT_FORMS.get(w, w) for w in words(s))
 
 
 STEPS = {f.__name__: f for f in [
@@ -53,13 +120,6 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def _unique_keys(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def decode(data: bytes):
     """(error, fields dict, extras dict) of one payload."""
     try:
@@ -67,7 +127,7 @@ def decode(data: bytes):
     except UnicodeDecodeError:
         return "bad_utf8", None, None
     try:
-        v = json.loads(s, parse_constant=_no_constants, object_pairs_hook=_unique_keys)
+        v = json.loads(s, parse_constant=_no_constants)
     except ValueError:
         return "bad_json", None, None
     if not isinstance(v, dict):

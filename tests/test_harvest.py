@@ -1,11 +1,13 @@
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import models
 from paths import data
-from modwarden import jobs
+from modwarden import jobs, schemas
 from modwarden.operators import crawl, threads
 from modwarden.plans import harvest, upsert
 from modwarden.sources.tables import read_table
@@ -104,3 +106,43 @@ def test_command_line_harvest(spark, scratch):
     expected = harvest.harvest_comments(read_table(spark, folder, "search_responses"),
                                         read_table(spark, folder, "thread_pages")).count()
     assert published == expected
+
+
+def test_merge_of_known_pages_writes_nothing_and_errors_are_raised(spark, scratch):
+    pages = read_table(spark, data("sf0.001"), "thread_pages")
+    table = f"{scratch}/comments"
+    assert upsert.merge_pages(spark, pages, table) == 0
+    assert upsert.merge_pages(spark, pages, table) == 0
+    assert [name for name in os.listdir(f"{table}/snapshots") if name.startswith("v=")] == ["v=0"]
+    for name in os.listdir(f"{table}/ledger/v=0"):
+        if name.endswith(".parquet"):
+            with open(f"{table}/ledger/v=0/{name}", "wb") as broken:  # deliberately corrupted for the test
+                broken.write(b"not parquet")
+    with pytest.raises(Exception):
+        upsert.merge_pages(spark, pages, table)
+
+
+def test_page_chains_read_no_comment_text(spark):
+    index = read_table(spark, data("sf0.001"), "thread_pages", schema=schemas.THREAD_PAGES_INDEX)
+    plan = crawl.crawl_pages(index)._jdf.queryExecution().executedPlan().toString()
+    assert "textDisplay" not in plan and "nextPageToken" in plan
+
+
+def test_harvested_fields_come_from_the_stored_threads(spark):
+    """Each harvested comment, field by field, as plain loops over the stored pages find it."""
+    stored = {r.page_id: r for r in read_table(spark, data("sf0.001"), "thread_pages").collect()}
+    found = {}
+    for page_id, page in stored.items():
+        for thread_pos, thread in enumerate(page["items"] or []):
+            replies = thread.replies.comments if thread.replies and thread.replies.comments else []
+            kept = replies if (thread.snippet.totalReplyCount or 0) > 0 else []
+            for reply_pos, c in enumerate([thread.snippet.topLevelComment, *kept]):
+                found[page_id, thread_pos, reply_pos] = (
+                    c.snippet.publishedAt, c.snippet.textDisplay, c.snippet.authorDisplayName, page.video_id)
+    steps = {(r.video_id, r.step, r.fetch_id): r.page_id for r in jobs.fetch_comment_pages(spark, data("sf0.001")).collect()}
+    latest = {r.video_id: r.fetch_id for r in crawl.latest_crawls(read_table(spark, data("sf0.001"), "thread_pages")).collect()}
+    rows = jobs.harvest_comments(spark, data("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        page = steps[r.video_id, r.step, latest[r.video_id]]
+        assert found[page, r.thread_pos, r.reply_pos] == (r.timestamp, r.text, r.user_name, r.video_id)

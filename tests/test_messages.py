@@ -127,3 +127,15 @@ def test_trailing_content_is_rejected(spark):
     got = _decode_rows(spark, glued)
     for i, p in enumerate(glued):
         _check(got[i], p)
+
+
+def test_payloads_with_several_values_repeated_names_and_escapes(spark):
+    payloads = {  # made-up payloads
+        b'{"text":"a"} {"text":"b"}': "bad_json", b'"a" "b"': "bad_json", b'1],[2': "bad_json", b"1,2": "bad_json",
+        b'{"text":"a"}]': "bad_json", b"": "bad_json", b"null": "not_object", b" [1] ": "not_object",
+        b'{"text":"\\\\u007b"}': None, b'{"text":1,"text":"last"}': None, b' {"text":"}{"}\n': None}
+    df = spark.createDataFrame([(i, None, bytearray(p)) for i, p in enumerate(payloads)],
+                               "message_id long, publish_time timestamp, data binary")
+    found = {r.message_id: (r.error, r.text) for r in messages.decode_comments(df).collect()}
+    assert [found[i][0] for i in range(len(payloads))] == list(payloads.values())
+    assert [found[i][1] for i in (8, 9, 10)] == ["\\u007b", "last", "}{"]

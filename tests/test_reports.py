@@ -2,10 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import models
 from paths import data
 from modwarden import jobs
+from modwarden.plans import reports
 from modwarden.sources.tables import read_table
 
 FOLDER = "odd"
@@ -110,7 +112,7 @@ def test_repeated_texts(spark):
 def test_reviews_agreement_and_sweep(spark):
     folder = data(FOLDER)
     labels = jobs._review_labels(spark, folder).toPandas()
-    scored = jobs._scored(spark, folder).select("message_id", "score", "sentiment").toPandas()
+    scored = jobs._scored(spark, folder).where("error IS NULL").select("message_id", "score", "sentiment").toPandas()
     df = scored.merge(labels, on="message_id")
     got = {(r.review_label, r.sentiment): r.messages for r in jobs.scorer_agreement_with_reviews(spark, folder).collect()}
     assert got == {k: v for k, v in df.groupby(["review_label", "sentiment"]).message_id.nunique().items()}
@@ -169,3 +171,16 @@ def test_review_queue_and_reviewer_agreement(spark):
     assert set(agree) == set(exp.index)
     for reviewer, row in exp.iterrows():
         assert (agree[reviewer].reviews, agree[reviewer].agree) == (row["size"], row["sum"])
+
+
+def test_hours_and_days_are_utc_in_any_session(spark):
+    rows = spark.sql("SELECT timestamp '2026-03-02 23:40:00 UTC' AS timestamp, 'hate' AS sentiment, "
+                     "timestamp '2026-03-02 23:50:00 UTC' AS publish_time")
+    late = rows.select("publish_time", F.lit("2026-03-02T23:40:00Z").alias("timestamp"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hour = reports.flag_counts_by_hour(rows).select(F.unix_seconds("hour")).first()[0]
+        day = reports.publish_lag_by_day(late).select(F.col("day").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hour % 86400 == 23 * 3600 and day == "2026-03-02"

@@ -28,6 +28,15 @@ def test_join_path_equals_inline_path(spark):
     assert sorted(inline.collect()) == sorted(joined.collect())
 
 
+def test_null_text_has_no_score_however_large_the_lexicon(spark):
+    lex = spark.createDataFrame([("bad", -3), ("good", 2)], "term string, weight int")
+    df = spark.createDataFrame([(None,), ("",), ("bad good",)], "clean_text string")
+    for limit in (0, 10):
+        rows = routing.label_sentiment(scoring.LexiconScorer(lex, max_inline_terms=limit)(df)).collect()
+        found = {r.clean_text: (r.s, r.score is None, r.sentiment) for r in rows}
+        assert found == {None: (None, True, "NA"), "": (0, False, "normal"), "bad good": (-1, False, "normal")}
+
+
 def test_one_word_of_weight_minus_three_is_exactly_the_threshold(spark):
     lex = spark.createDataFrame([("bad", -3)], "term string, weight int")
     df = spark.createDataFrame([("so bad",), ("",), ("bad bad",)], "clean_text string")
@@ -76,7 +85,7 @@ def test_scorer_plan_has_no_python(spark):
 def test_projected_timestamp(spark):
     df = spark.createDataFrame(
         [("2026-03-02T03:20:53+02:00",), ("2026-03-02T00:00:00.5Z",), ("yesterday",), ("",),
-         ("1772409600",), ("2026-13-02T00:00:00Z",), ("03/05/2026 10:00",)], "timestamp string")
+         ("1772409600",), ("2026-03-02T00:00:00Z\n",), ("2026-13-02T00:00:00Z",), ("03/05/2026 10:00",)], "timestamp string")
     for c in ["text", "user_name", "user_id", "user_profile", "video_id", "sentiment"]:
         df = df.withColumn(c, F.lit(None).cast("string"))
     rows = routing.project_results(df.withColumn("score", F.lit(0.0))).collect()

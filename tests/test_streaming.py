@@ -123,3 +123,28 @@ def test_command_line_stream_run(spark, scratch):
     cli.main(args)  # a restart on the same checkpoint finds nothing new
     staged = moderation.read_staged(spark, ModerationSinks.under(f"{scratch}/out"))
     assert staged.count() == jobs.moderate_batch(spark, folder).count()
+
+
+def test_stream_reads_a_table_of_part_files(spark, scratch):
+    stored = read_table(spark, data("sf0.001"), "comment_messages")
+    stored.repartition(3).write.parquet(f"{scratch}/comment_messages.parquet")
+    assert jobs.read_comment_stream(spark, scratch).count() == stored.count()
+
+
+def test_batches_replace_themselves_whole(spark, scratch):
+    stored, scorer = read_table(spark, data("sf0.001"), "comment_messages"), moderation.lexicon_scorer(
+        read_table(spark, data("sf0.001"), "lexicon_terms"))
+    sinks = ModerationSinks.under(scratch)
+    total = moderation.moderate_batch(stored, scorer, sinks).count()
+    for rows, threshold, expected in ((stored, -2.0, total), (stored.limit(0), -0.6, 0)):
+        moderation.moderate_batch(rows, scorer, sinks, threshold=threshold)
+        tables = [spark.read.schema("text string").parquet(t) for t in (sinks.flagged_table, sinks.normal_table)]
+        assert [t.count() for t in tables] == [0, expected]
+
+
+def test_queue_records_become_messages_and_alerts(spark):
+    records = spark.createDataFrame([(1, 7, None, bytearray(b'{"text":"hi","score":-0.7}'))],
+                                    "partition int, offset long, timestamp timestamp, value binary")
+    message = topics.queue_messages(records).first()
+    assert message.message_id == (1 << 47) + 7 and message.data == records.first().value
+    assert topics.parse_alerts(records).first().score == -0.7
