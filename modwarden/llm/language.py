@@ -22,7 +22,7 @@ from modwarden.session import cut_lineage
 #: Labelled texts per language that a model is fitted on, chosen by a hash of the text.
 TEXTS_PER_LANGUAGE = 5000
 #: Most frequent words, and n-grams, that a model keeps; they bound what is sent to each task.
-WORDS_KEPT = GRAMS_KEPT = 200_000
+WORDS_KEPT = GRAMS_KEPT = 50_000
 LONGEST_GRAM = 5
 #: Distinct words whose scores a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
