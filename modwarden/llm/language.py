@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +42,31 @@ class LanguageModel:
     grams: list[str]
     gram_scores: np.ndarray
 
+    @cached_property
+    def scorer(self) -> Scorer:
+        """Made once in each worker process, so that its tasks share what it remembers."""
+        return Scorer(self)
 
-def _log_frequencies(counts: DataFrame, key: str, languages: list[str], kept: int) -> tuple[list[str], np.ndarray]:
+
+def _log_frequencies(counts: DataFrame, key: str, by_language: list[str], kept: int) -> tuple[list[str], np.ndarray]:
     """The ``kept`` most frequent keys and their smoothed log frequency in each language, less the mean."""
-    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
-                   for i, lang in enumerate(languages)]
-    table = counts.groupBy(key).agg(F.sum("n").alias("total"), *by_language)
-    rows = table.orderBy(F.desc("total"), key).limit(kept).toPandas()
-    n = rows[[f"n{i}" for i in range(len(languages))]].to_numpy(float) + 0.5
+    rows = counts.orderBy(F.desc(sum(F.col(n) for n in by_language)), key).limit(kept).toPandas()
+    n = rows[by_language].to_numpy(float) + 0.5
     scores = np.log(n / n.sum(axis=0)) if len(n) else n
     return rows[key].tolist(), (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
+def _gram_counts(words: DataFrame, by_language: list[str]) -> DataFrame:
+    """Counts of each n-gram of the words, a space at both ends included, from counts of the words."""
+    size, start = F.length("padded"), F.col("start")
+    grams = F.array(*[F.when(start + n - 1 <= size, F.substring("padded", start, F.lit(n)))
+                      for n in range(1, LONGEST_GRAM + 1)])
+    return (words.withColumn("padded", F.concat(F.lit(" "), "word", F.lit(" ")))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), size)))
+            .select(*by_language, F.explode(grams).alias("gram")).where("gram <> ' '")
+            .groupBy("gram").agg(*[F.sum(n).alias(n) for n in by_language]))
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most about ``texts_per_language`` labelled texts of each language.
@@ -68,58 +82,62 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         return LanguageModel([], [], empty, [], empty)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, texts_per_language / sizes[lang])])
     sample = known.where(F.expr("pmod(xxhash64(text), 1000000)") < share[F.col("lang")] * 1_000_000)
-    counts = cut_lineage(
-        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-        .groupBy("word", "lang").agg(F.count("*").alias("n")))
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST_GRAM)), lambda size: F.when(
-        F.length(padded) >= size, F.transform(
-            F.sequence(F.lit(1), F.length(padded) - size + 1), lambda at: F.substring(padded, at, size)),
-    ).otherwise(F.array().cast("array<string>"))))
-    by_gram = counts.select("lang", "n", F.explode(grams).alias("gram")).where("gram <> ' '")
-    return LanguageModel(languages, *_log_frequencies(counts, "word", languages, WORDS_KEPT),
-                         *_log_frequencies(by_gram, "gram", languages, GRAMS_KEPT))
+    by_language = [f"n{i}" for i in range(len(languages))]
+    words = cut_lineage(
+        sample.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word <> ''")
+        .groupBy("word").agg(*[F.count_if(F.col("lang") == lang).alias(n) for n, lang in zip(by_language, languages)]))
+    return LanguageModel(languages, *_log_frequencies(words, "word", by_language, WORDS_KEPT),
+                         *_log_frequencies(_gram_counts(words, by_language), "gram", by_language, GRAMS_KEPT))
 
 
 class Scorer:
     """Language scores of texts under a model."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
-        self.words = dict(zip(model.words, model.word_scores))
-        self.grams = dict(zip(model.grams, model.gram_scores))
+        self.languages = model.languages
+        self.known = np.concatenate((model.word_scores, model.gram_scores))
+        self.words = {word: i for i, word in enumerate(model.words)}
+        self.grams = {gram: i for i, gram in enumerate(model.grams, len(self.words))}
         self._forget()
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(self.model.languages) + 1), np.float32)
+        self.scores = np.zeros((1024, len(self.languages) + 1), np.float32)
 
-    def word(self, word: str) -> np.ndarray | float:
-        """Scores of one lower-case word, by its longest known n-grams if it is unseen."""
+    def word(self, word: str) -> list[int]:
+        """Rows of ``known`` whose mean scores one lower-case word: its own, or of its longest known n-grams."""
         if (known := self.words.get(word)) is not None:
-            return known
-        padded = f" {word} "
+            return [known]
+        padded, grams = f" {word} ", self.grams
         for size in range(LONGEST_GRAM, 0, -1):
-            grams = [padded[i:i + size] for i in range(len(padded) - size + 1)]
-            if found := [self.grams[g] for g in grams if g in self.grams]:
-                return sum(found) / len(found)
-        return 0.0
+            if found := [grams[g] for i in range(len(padded) - size + 1) if (g := padded[i:i + size]) in grams]:
+                return found
+        return []
 
     def _learn(self, tokens: set[str]) -> None:
         """Remember the summed scores, and the number, of the words in each token."""
-        for token in tokens:
-            row = self.rows[token] = len(self.rows)
-            if row == len(self.scores):
-                self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
+        known, sizes, owners, counts = [], [], [], np.zeros(len(tokens))
+        for row, token in enumerate(tokens):
             words = LETTERS.findall(token.lower())
-            self.scores[row, -1] = len(words)
-            for word in words:
-                self.scores[row, :-1] += self.word(word)
+            counts[row] = len(words)
+            for found in map(self.word, words):
+                known += found
+                sizes.append(len(found))
+                owners.append(row)
+        sizes = np.array(sizes, np.int64)
+        owners, weights = np.repeat(np.array(owners, np.int64), sizes), np.repeat(1 / np.maximum(sizes, 1), sizes)
+        scores = self.known[np.array(known, np.int64)]
+        sums = [np.bincount(owners, scores[:, i] * weights, len(tokens)) for i in range(len(self.languages))]
+        first, end = len(self.rows), len(self.rows) + len(tokens)
+        if end > len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros((end, self.scores.shape[1]), np.float32)))
+        self.scores[first:end] = np.column_stack((*sums, counts))
+        self.rows.update(zip(tokens, range(first, end)))
 
     def text(self, text: str | None) -> tuple[str, float]:
         """The best language and its posterior probability; ``und`` and 0 without any letter."""
         tokens = (text or "").split()
-        if not tokens or not self.model.languages:
+        if not tokens or not self.languages:
             return UNKNOWN, 0.0
         try:
             rows = [self.rows[t] for t in tokens]
@@ -132,7 +150,7 @@ class Scorer:
         if not words:
             return UNKNOWN, 0.0
         best = int(np.argmax(totals))
-        return self.model.languages[best], float(1 / np.exp(np.array(totals) - totals[best]).sum())
+        return self.languages[best], float(1 / np.exp(np.array(totals) - totals[best]).sum())
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -144,9 +162,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     """
     kept = [c for c in docs.columns if c not in (lang_out, score_out)]
     text_at = len(kept)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        scorer = shared.value.scorer
         for batch in batches:
             found = [scorer.text(t.as_py()) for t in batch.column(text_at)]
             yield pa.RecordBatch.from_arrays(
