@@ -2,14 +2,18 @@
 
 A forward Viterbi pass finds the best score of every prefix.  A search from the end then walks
 backwards; what remains before a position is known exactly from the forward pass, so A* meets whole
-segmentations in order of their score.  No piece spans a space or a line feed, so texts are cut
-there, each distinct word is searched once, and the N best of a text follow from its words.
+segmentations in order of their score.  No piece spans a space, a line feed or the end of a word
+before a comma or stop, so texts are cut there, each distinct word is searched once, and the N best
+of a text follow from its words.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
+from bisect import insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-#: Distinct words whose segmentations a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words whose segmentations a worker process remembers before it starts afresh.
+REMEMBERED = 350_000
 #: A character without a piece is spelt in bytes, each at the lowest score of any piece less this.
 BYTE_PENALTY = 10.0
 
@@ -44,56 +48,78 @@ class Segmenter:
                 self.text_of.append(piece.replace(SPACE, " ").encode())
                 if SPACE not in piece[1:] and "\n" not in piece:
                     self.pieces[piece] = (i, model.get_score(i))
-        # every beginning of a piece is known too, so that a scan stops where no piece goes on
-        self.begun = {piece[:k]: None for piece in self.pieces for k in range(1, len(piece))} | self.pieces
+        # a tree of characters: what ends at each node, if a piece does, and the nodes after it
+        self.tree: dict[str, tuple] = {}
+        for piece in sorted(self.pieces):  # a beginning comes before what goes on from it
+            i, score = self.pieces[piece]
+            nodes = self.tree
+            for k, char in enumerate(piece, 1):
+                if char not in nodes:
+                    nodes[char] = ((i,), score, {}) if k == len(piece) else (None, 0.0, {})
+                nodes = nodes[char][2]
         self.byte_score = min(score for _, score in self.pieces.values()) - BYTE_PENALTY
+        # marks that no piece has right after a letter: a word can be cut there, as at a space
+        after_letter = {b for piece in self.pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        marks = "".join(re.escape(c) for c in ".,;:!?" if c not in after_letter)
+        self.cut = re.compile(rf"[{marks}](?<=[^\W\d_].)" if marks else "(?!)")
         self._forget()
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids: list[bytes] = []
         self.scores: list[tuple[float, ...]] = []
+        self.firsts: list[float] = []
+        self.gaps: list[float] = []  # from the best score to the next
 
     def word(self, word: str) -> list[tuple[float, list[int]]]:
         """Score and ids of the best segmentations of ``word``, the best first."""
-        begun, n = self.begun, len(word)
+        n = len(word)
         ends: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
         forward = [0.0] + [-np.inf] * n
         for start in range(n):
-            before = forward[start]
-            for end in range(start + 1, n + 1):
-                found = begun.get(word[start:end], 0)
-                if found == 0:
+            before, nodes = forward[start], self.tree
+            for end in range(start, n):
+                if (node := nodes.get(word[end])) is None:
                     break
-                if found:
-                    ends[end].append((start, found[1], (found[0],)))
-                    if before + found[1] > forward[end]:
-                        forward[end] = before + found[1]
+                ids, score, nodes = node
+                if ids:
+                    ends[end + 1].append((start, score, ids))
+                    if before + score > forward[end + 1]:
+                        forward[end + 1] = before + score
             if word[start] not in self.pieces:
                 spelt = tuple(self.bytes[b] for b in word[start].encode())
                 score = len(spelt) * self.byte_score
                 ends[start + 1].append((start, score, spelt))
                 forward[start + 1] = max(forward[start + 1], forward[start] + score)
-        # entries: priority, order of arrival, position, score of what follows it, its pieces;
+        # entries, best last: priority, order of arrival, position, score of what follows it, its pieces;
+        # each stands for a whole segmentation that no other does, so only as many as are wanted stay;
         # of equal priorities the latest goes first, so that ties lead straight to the front
-        queue, arrived, out = [(-forward[n], 0, n, 0.0, None)], 0, []
-        while queue and len(out) < self.best:
-            _, _, at, behind, path = heapq.heappop(queue)
+        queue, arrived, out = [(forward[n], 0, n, 0.0, None)], 0, []
+        while queue:
+            _, _, at, behind, path = queue.pop()
             if not at:
                 ids = []
                 while path:
                     ids += path[0]
                     path = path[1]
                 out.append((behind, ids))
+            wanted = self.best - len(out)
             for start, score, ids in ends[at]:
-                arrived -= 1
-                heapq.heappush(queue, (-(forward[start] + score + behind), arrived, start, score + behind, (ids, path)))
+                after = score + behind
+                priority = forward[start] + after
+                if len(queue) < wanted or priority >= queue[0][0]:
+                    arrived += 1
+                    insort(queue, (priority, arrived, start, after, (ids, path)))
+                    if len(queue) > wanted:
+                        del queue[0]
         return out
 
     def _row(self, word: str) -> int:
         found = self.word(word)
         self.ids.append(np.array(found[0][1], "<i4").tobytes())
         self.scores.append(tuple(score for score, _ in found))
+        self.firsts.append(found[0][0])
+        self.gaps.append(found[0][0] - found[1][0] if len(found) > 1 else np.inf)
         row = self.rows[word] = len(self.ids) - 1
         return row
 
@@ -103,15 +129,14 @@ class Segmenter:
             return b"", [0.0]
         if len(self.rows) > REMEMBERED:
             self._forget()
-        words = (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
+        words = self.cut.sub(r" \g<0>", SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
         rows = [self.rows[w] if w in self.rows else self._row(w) for w in words if w]
-        total, first = sum(self.scores[r][0] for r in rows), self.scores
+        total = sum(map(self.firsts.__getitem__, rows))
         # only the words with the least to lose can differ in one of the best segmentations
-        yielding = heapq.nsmallest(self.best - 1, (r for r in rows if len(first[r]) > 1),
-                                   key=lambda r: first[r][0] - first[r][1])
+        yielding = heapq.nsmallest(self.best - 1, rows, key=self.gaps.__getitem__)
         losses = [0.0]
         for r in yielding:
-            losses = sorted(a + first[r][0] - b for a in losses for b in first[r])[:self.best]
+            losses = sorted(a + self.firsts[r] - b for a in losses for b in self.scores[r])[:self.best]
         return b"".join([self.ids[r] for r in rows]), [total - loss for loss in losses]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -120,6 +145,12 @@ class Segmenter:
         return data[data.startswith(b" "):].decode("utf-8", "replace")
 
 
+@cache
+def shared_segmenter(model_file: str, best: int = 3) -> Segmenter:
+    """One segmenter per worker process, so that its tasks share what it remembers."""
+    return Segmenter(model_file, best)
+
+
 def _added(docs: DataFrame, source: str, kept: list[str], fields: list[StructField], convert) -> DataFrame:
     at, names = len(kept), [*kept, *(f.name for f in fields)]
 
@@ -140,7 +171,7 @@ def encode(docs: DataFrame, model_file: str, best: int = 3, text_col: str = "tex
     output are replaced.
     """
     def convert():
-        segmenter = Segmenter(model_file, best)
+        segmenter = shared_segmenter(model_file, best)
 
         def of_column(texts: pa.Array) -> list[pa.Array]:
             found = [segmenter.text(t) if t is not None else None for t in texts.to_pylist()]
@@ -163,7 +194,7 @@ def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids", text_out:
     Texts come back as they were, but for the mark U+2581, which stands for a space.
     """
     def convert():
-        segmenter = Segmenter(model_file)
+        segmenter = shared_segmenter(model_file)
         return lambda ids: [pa.array([segmenter.decode(i.values.to_numpy()) if i.is_valid else None for i in ids],
                                      pa.string())]
 
