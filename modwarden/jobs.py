@@ -175,6 +175,10 @@ def flagged_share_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flagged_share_by_video(_results(spark, data_dir))
 
 
+def flagged_share_by_author_and_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.flagged_share_by_author_and_video(_results(spark, data_dir))
+
+
 def top_flagged_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_flagged_authors(_results(spark, data_dir))
 

@@ -38,6 +38,28 @@ def flagged_share_by_video(results: DataFrame) -> DataFrame:
     return agg.withColumn("hate_share", F.col("hate").cast("double") / F.col("comments"))
 
 
+def flagged_share_by_author_and_video(results: DataFrame) -> DataFrame:
+    """Per account and video, its hate share beside the account's and the video's own.
+
+    Tells a hostile account from a hostile thread.  Comments without an account give no row but
+    count in their video's share; comments without a video form a group of their own.
+    """
+    pairs = results.groupBy("user_id", "video_id").agg(
+        F.count("*").alias("comments"), _count_if(F.col("sentiment") == "hate").alias("hate"))
+
+    def share(key: str, name: str) -> DataFrame:
+        totals = pairs.groupBy(F.col(key).alias(f"{name}_key"))
+        return totals.agg((F.sum("hate").cast("double") / F.sum("comments")).alias(name))
+
+    return (
+        pairs.where(F.col("user_id").isNotNull())
+        .join(share("user_id", "author_share"), F.col("user_id") == F.col("author_share_key"))
+        .join(share("video_id", "video_share"), F.col("video_id").eqNullSafe(F.col("video_share_key")))
+        .select("user_id", "video_id", "comments", "hate",
+                (F.col("hate").cast("double") / F.col("comments")).alias("hate_share"), "author_share", "video_share")
+    )
+
+
 def top_flagged_authors(results: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` accounts with the most hate rows (ties by user_id), ranked from 1."""
     per_user = (

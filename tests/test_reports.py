@@ -33,6 +33,25 @@ def test_flagged_share_by_video(spark, results):
         assert r.hate_share == r.hate / r.comments
 
 
+def test_flagged_share_by_author_and_video(spark, results):
+    got = jobs.flagged_share_by_author_and_video(spark, data(FOLDER)).collect()
+    rows = results.assign(v=results.video_id.map(_key), h=results.sentiment == "hate")
+    by_pair = rows[rows.user_id.notna()].groupby(["user_id", "v"]).h
+    by_author, by_video = rows.groupby("user_id").h.mean(), rows.groupby("v").h.mean()
+    want = {k: (len(h), h.sum(), h.mean(), by_author[k[0]], by_video[k[1]]) for k, h in by_pair}
+    assert len(got) == len(want)
+    for r in got:
+        assert tuple(r)[2:] == pytest.approx(want[r.user_id, _key(r.video_id)])
+
+
+def test_flagged_share_counts_comments_without_account_or_video(spark):
+    rows = [("a", "v", "hate"), ("a", None, "normal"), (None, "v", "NA"), ("b", None, "hate")]
+    found = reports.flagged_share_by_author_and_video(
+        spark.createDataFrame(rows, "user_id string, video_id string, sentiment string"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "v", 1, 1, 1.0, 0.5, 0.5), ("a", None, 1, 0, 0.0, 0.5, 0.5), ("b", None, 1, 1, 1.0, 1.0, 0.5)}
+
+
 def test_top_flagged_authors_and_history(spark, results):
     rows = results[results.user_id.notna()]
     per = rows.groupby("user_id").agg(hate=("sentiment", lambda s: (s == "hate").sum()), comments=("sentiment", "size"))
