@@ -397,6 +397,11 @@ def thread_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                        index=_page_index(spark, data_dir))
 
 
+def targeted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return harvest.targeted_accounts(harvest.latest_moderated_comments(
+        _pages(spark, data_dir), _scorer(spark, data_dir), index=_page_index(spark, data_dir)))
+
+
 def moderate_harvested_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderate crawled comments straight from the pages; hate rows and the rest go to two tables."""
     rows = harvest.moderate_harvested_threads(_pages(spark, data_dir), _scorer(spark, data_dir),

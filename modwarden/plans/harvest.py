@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modwarden.functions.timestamps import parse_comment_time
@@ -107,6 +107,36 @@ def thread_flag_summary(pages: DataFrame, scorer: Scorer, threshold: float = HAT
     )
 
 
+def latest_moderated_comments(pages: DataFrame, scorer: Scorer, threshold: float = HATE_THRESHOLD,
+                              index: DataFrame | None = None) -> DataFrame:
+    """Every comment that the latest crawl of its video reached, scored and labelled."""
+    latest = crawl.latest_crawls(pages if index is None else index).select("fetch_id")
+    return moderate_comments(reached_comments(pages, index=index, only=latest), scorer, threshold)
+
+
+def targeted_accounts(moderated: DataFrame) -> DataFrame:
+    """Accounts whose comments drew hate replies from others: how many, from how many accounts, on how many videos.
+
+    The target of a thread is the account that opened it; replies without an account count as
+    replies from others.  A thread comes from one stored page, so the window over it stays small.
+    """
+    thread = Window.partitionBy("fetch_id", "step", "thread_pos")
+    opener = F.max(F.when(F.col("reply_pos") == 0, F.col("user_id"))).over(thread)
+    reply = (F.col("reply_pos") > 0) & ~F.col("author").eqNullSafe(F.col("target"))
+    attack = F.col("reply") & F.col("sentiment").eqNullSafe("hate")
+    return (
+        moderated.select("video_id", F.col("user_id").alias("author"), "sentiment", "reply_pos", opener.alias("target"))
+        .where("target IS NOT NULL").withColumn("reply", reply).withColumn("attack", attack)
+        .groupBy(F.col("target").alias("user_id")).agg(
+            F.count_if(F.col("reply_pos") == 0).alias("threads"),
+            F.count_if("reply").alias("replies"),
+            F.count_if("attack").alias("hate"),
+            F.count_distinct(F.when(F.col("attack"), F.col("author"))).alias("attackers"),
+            F.count_distinct(F.when(F.col("attack"), F.col("video_id"))).alias("videos"))
+        .where("hate > 0")
+    )
+
+
 def crawl_chain_status(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per crawl: stored and reached pages, threads, claimed versus embedded replies, and why it ends."""
     index = pages if index is None else index

@@ -146,3 +146,23 @@ def test_harvested_fields_come_from_the_stored_threads(spark):
     for r in rows:
         page = steps[r.video_id, r.step, latest[r.video_id]]
         assert found[page, r.thread_pos, r.reply_pos] == (r.timestamp, r.text, r.user_name, r.video_id)
+
+
+def test_targeted_accounts_count_hate_replies_from_others(spark):
+    # made-up threads: crawl, page, thread, place in the thread, video, account, label
+    rows = [
+        ("f", 0, 0, 0, "v", "ann", "hate"), ("f", 0, 0, 1, "v", "bob", "hate"), ("f", 0, 0, 2, "v", None, "hate"),
+        ("f", 0, 0, 3, "v", "ann", "hate"), ("f", 0, 0, 4, "v", "cy", "normal"), ("f", 0, 1, 0, "v", "ann", "NA"),
+        ("g", 0, 0, 0, "w", "ann", "normal"), ("g", 0, 0, 1, "w", "bob", "hate"),
+        ("g", 1, 0, 0, "w", None, "normal"), ("g", 1, 0, 1, "w", "bob", "hate"),
+        ("g", 1, 1, 0, "w", "bob", "hate"), ("g", 1, 1, 1, "w", "ann", "normal"),
+    ]
+    moderated = spark.createDataFrame(rows, "fetch_id string, step int, thread_pos int, reply_pos int, "
+                                            "video_id string, user_id string, sentiment string")
+    assert [tuple(r) for r in harvest.targeted_accounts(moderated).collect()] == [("ann", 3, 4, 3, 1, 2)]
+
+
+def test_targeted_accounts_of_stored_pages(spark):
+    found = jobs.targeted_accounts(spark, data("sf0.001"))
+    assert found.columns == ["user_id", "threads", "replies", "hate", "attackers", "videos"]
+    assert all(r.hate <= r.replies and r.attackers <= r.hate and r.videos <= r.threads for r in found.collect())
