@@ -250,6 +250,14 @@ def scorer_agreement_with_reviews(spark: SparkSession, data_dir: str) -> DataFra
     return reviews.scorer_agreement(_reviewed(spark, data_dir), _review_labels(spark, data_dir))
 
 
+def suggest_lexicon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = _review_labels(spark, data_dir)
+    reviewed = _messages(spark, data_dir).join(labels.select("message_id"), "message_id", "left_semi")
+    # A rejected message has no text and so no word; nothing needs filtering.
+    cleaned = moderation.clean_comments(messages.decode_comments(reviewed))
+    return reviews.suggest_lexicon_terms(cleaned, labels, _scorer(spark, data_dir).lexicon)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.threshold_sweep(_reviewed(spark, data_dir), _review_labels(spark, data_dir))
 

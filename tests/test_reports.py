@@ -203,3 +203,17 @@ def test_hours_and_days_are_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert hour % 86400 == 23 * 3600 and day == "2026-03-02"
+
+
+def test_suggested_terms_against_python(spark):
+    found = {r.term: tuple(r)[1:] for r in jobs.suggest_lexicon_terms(spark, data(FOLDER)).collect()}
+    cleaned = {r.message_id: r.clean_text for r in jobs.clean_comments(spark, data(FOLDER)).collect()}
+    labels = {r.message_id: r.review_label for r in jobs._review_labels(spark, data(FOLDER)).collect()}
+    known = {r.term for r in jobs._scorer(spark, data(FOLDER)).lexicon.collect()}
+    counts = {}
+    for message, label in labels.items():
+        text = cleaned.get(message) or ""
+        for word in set("".join(c if c.isalpha() else " " for c in text).split()) - known:
+            counts.setdefault(word, {"hate": 0, "normal": 0})[label] += 1
+    assert found == {w: (n["hate"], n["normal"], n["hate"] / (n["hate"] + n["normal"])) for w, n in counts.items()}
+    assert found
