@@ -1,9 +1,10 @@
-"""Removal of repeated runs of lines.
+"""Removal of repeated passages of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut into chunks, so
-equal passages are cut alike wherever they stand and whatever surrounds them.  A chunk of several
-lines that occurs more than once stays only where it occurs first.  Chunks are grouped by their
-bytes; a digest then leads from each group back to the places where its chunk occurs.
+From every line a chunk runs on until it holds enough text: a long line is a chunk of its own, a
+short one goes together with the next line that has text.  Where a chunk ends thus depends on its
+content alone, and equal passages are cut alike wherever they stand and whatever surrounds them.
+Chunks overlap, so those that repeat cover a repeated passage line by line, from its first line to
+its last.  Chunks are told apart by a SHA-256 digest of their bytes.
 """
 
 from __future__ import annotations
@@ -12,61 +13,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modwarden.llm.columns import let
+from modwarden.session import cut_lineage
 
-#: One in so many places between lines ends a chunk.
-LINES_PER_CHUNK = 3
+#: Characters that make a line a passage of its own; shorter ones, like headings, recur by chance.
+LONG_LINE = 100
+#: Lines without a letter or digit, like blank ones and brackets, separate text but are none.
+HAS_TEXT = r"[\p{L}\p{N}]"
 
 
-def chunk_lines(text: Column, lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
-    """``array<struct<lines, body>>``: the chunks of a text in order, their lines joined by line feeds.
+def chunk_lines(text: Column, long_line: int = LONG_LINE) -> Column:
+    """``array<struct<start, end, digest>>``: the chunks of a text by their first and last line, from 0.
 
-    Only the first of neighbouring cuts counts, so that a chunk has at least two lines wherever
-    the text has.  A null text has no chunks; an empty one has one empty chunk.
+    A null text has no chunks, nor has one whose only line with text is short.
     """
-    def stops(hashes: Column) -> Column:
-        marked = lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(lines_per_chunk)) == 0
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: (i == F.size(hashes)) | (
-            (i > 1) & (i < F.size(hashes) - 1) & marked(i) & ((i == 2) | ~marked(i - 1))))
-
     def chunks(lines: Column, ends: Column) -> Column:
         def chunk(end: Column, k: Column) -> Column:
-            start = F.when(k == 0, 0).otherwise(F.element_at(ends, F.greatest(k, F.lit(1))))
-            body = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-            return F.struct((end - start).alias("lines"), body.alias("body"))
+            start = F.get(ends, k - 1)
+            body = F.array_join(F.slice(lines, start["at"] + 1, end["at"] - start["at"] + 1), "\n")
+            apart = (k == 0) | (start["long"] & end["long"] & (start["at"] < end["at"]))
+            return F.when(~apart, F.struct(start["at"].alias("start"), end["at"].alias("end"),
+                                           F.unhex(F.sha2(body, 256)).alias("digest")))
+
+        return F.filter(F.transform(ends, chunk), lambda c: c.isNotNull())
+
+    def ends(lines: Column) -> Column:
+        """The lines with text, long ones twice, so that neighbours in this list bound a chunk."""
+        def times(line: Column, at: Column) -> Column:
+            long = F.length(line) >= long_line
+            return F.array_repeat(F.struct(at.alias("at"), long.alias("long")),
+                                  F.when(~line.rlike(HAS_TEXT), 0).when(long, 2).otherwise(1))
 
-        return F.transform(ends, chunk)
+        return F.flatten(F.transform(lines, times))
 
-    return let(F.split(text, "\n", -1), lambda lines: let(
-        let(F.transform(lines, lambda line: F.xxhash64(line)), stops), lambda ends: chunks(lines, ends)))
+    return let(F.split(text, "\n", -1), lambda lines: let(ends(lines), lambda found: chunks(lines, found)))
 
 
-def drop_repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK,
+def drop_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE,
                         id_col: str = "doc_id", text_col: str = "text", removed_out: str = "lines_removed") -> DataFrame:
-    """``docs`` without the chunks of two or more lines that occur earlier.
+    """``docs`` without the passages that occur earlier: two or more lines with text, or a long line.
 
     The first occurrence, by id and then by place in the text, stays.  ``lines_removed`` counts
     what went; a text that only repeats others becomes empty.  Null and empty texts, and texts
-    of one line, stay as they are.  Rows that share an id are treated alike, and a null id
+    of one short line, stay as they are.  Rows that share an id are treated alike, and a null id
     counts as the lowest.
     """
-    chunks = chunk_lines(F.col("text"), lines_per_chunk)
-    places = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .select("id", F.posexplode(chunks).alias("place", "chunk")).where("chunk.lines > 1")
-              .select("id", "place", F.col("chunk.body").alias("body")))
-    digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    repeated = (places.groupBy("body").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select(digest, "first"))
-    later = (places.select("id", "place", digest).join(repeated, "digest")
-             .where(~F.struct("id", "place").eqNullSafe(F.col("first"))))
-    dropped = later.groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_places"))
-
-    kept = let(chunk_lines(F.col(text_col), lines_per_chunk), lambda all_chunks: F.filter(
-        all_chunks, lambda _, place: ~F.array_contains("_places", place)))
-    rest = F.array_join(F.transform(kept, lambda c: c.body), "\n")
+    places = cut_lineage(docs.select(F.col(id_col).alias("id"), F.explode(chunk_lines(F.col(text_col), long_line)).alias("chunk"))
+                         .select("id", "chunk.*"))
+    # written out, so that the join deals both sides itself and can split a very common chunk
+    repeated = cut_lineage(places.groupBy("digest").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
+                           .where("n > 1").select("digest", "first"))
+    # a chunk that overlaps its own first occurrence belongs to it
+    later = places.join(repeated, "digest").where(~F.col("id").eqNullSafe(F.col("first.id")) | (F.col("start") > F.col("first.end")))
+    dropped = later.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
+
+    def rest(lines: Column) -> Column:
+        gone = F.flatten(F.transform("_ranges", lambda r: F.sequence(r["start"], r["end"])))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+
+    left = let(let(F.split(F.col(text_col), "\n", -1), rest), lambda t: F.when(t.rlike(HAS_TEXT), t).otherwise(""))
     line_count = lambda text: F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     columns = [c for c in docs.columns if c != removed_out]
     joined = docs.join(dropped, docs[id_col] == dropped["_id"], "left").select(
-        *columns, F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(rest).alias("_rest"))
+        *columns, F.when(F.col("_ranges").isNull(), F.col(text_col)).otherwise(left).alias("_rest"))
     removed = line_count(F.col(text_col)) - F.when(F.col("_rest") == "", 0).otherwise(line_count(F.col("_rest")))
     return joined.select(
         *[F.col("_rest").alias(c) if c == text_col else F.col(c) for c in columns],
