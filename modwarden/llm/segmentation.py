@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -26,6 +26,10 @@ SPACE = "▁"
 REMEMBERED = 350_000
 #: A character without a piece is spelt in bytes, each at the lowest score of any piece less this.
 BYTE_PENALTY = 10.0
+#: Where a segmentation differs from the best: the place of the first id, how many go, and what comes instead.
+CHANGE = StructType([StructField("at", IntegerType()), StructField("count", IntegerType()),
+                     StructField("ids", ArrayType(IntegerType()))])
+ARROW_CHANGE = pa.struct([("at", pa.int32()), ("count", pa.int32()), ("ids", pa.list_(pa.int32()))])
 
 
 class Segmenter:
@@ -67,6 +71,7 @@ class Segmenter:
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids: list[bytes] = []
+        self.others: list[bytes] = []  # ids of the segmentations after the best, each with -1 at its end
         self.scores: list[tuple[float, ...]] = []
         self.firsts: list[float] = []
         self.gaps: list[float] = []  # from the best score to the next
@@ -117,27 +122,45 @@ class Segmenter:
     def _row(self, word: str) -> int:
         found = self.word(word)
         self.ids.append(np.array(found[0][1], "<i4").tobytes())
+        self.others.append(np.array([i for _, ids in found[1:] for i in (*ids, -1)], "<i4").tobytes())
         self.scores.append(tuple(score for score, _ in found))
         self.firsts.append(found[0][0])
         self.gaps.append(found[0][0] - found[1][0] if len(found) > 1 else np.inf)
         row = self.rows[word] = len(self.ids) - 1
         return row
 
-    def text(self, text: str) -> tuple[bytes, list[float]]:
-        """Ids of the best segmentation, as little-endian 32-bit bytes, and the scores of the best ones."""
+    def _other(self, row: int, k: int) -> list[int]:
+        """Ids of the segmentation of a word that has ``k`` better ones."""
+        ids = np.frombuffer(self.others[row], "<i4")
+        ends = np.flatnonzero(ids < 0)
+        return ids[ends[k - 2] + 1 if k > 1 else 0:ends[k - 1]].tolist()
+
+    def text(self, text: str) -> tuple[bytes, list[float], list[list[tuple[int, int, list[int]]]]]:
+        """Ids of the best segmentation, as little-endian 32-bit bytes, the scores of the best ones, and
+        how each after the first differs from it, as in ``CHANGE``."""
         if not text:
-            return b"", [0.0]
+            return b"", [0.0], []
         if len(self.rows) > REMEMBERED:
             self._forget()
-        words = self.cut.sub(r" \g<0>", SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
+        spaced = SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")
+        words = self.cut.sub(r" \g<0>", spaced).split(" ")
         rows = [self.rows[w] if w in self.rows else self._row(w) for w in words if w]
         total = sum(map(self.firsts.__getitem__, rows))
         # only the words with the least to lose can differ in one of the best segmentations
         yielding = heapq.nsmallest(self.best - 1, rows, key=self.gaps.__getitem__)
-        losses = [0.0]
-        for r in yielding:
-            losses = sorted(a + self.firsts[r] - b for a in losses for b in self.scores[r])[:self.best]
-        return b"".join([self.ids[r] for r in rows]), [total - loss for loss in losses]
+        ways: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+        for j, r in enumerate(yielding):
+            ways = sorted((loss + self.firsts[r] - score, (*chosen, (j, k)) if k else chosen)
+                          for loss, chosen in ways for k, score in enumerate(self.scores[r]))[:self.best]
+        parts = [self.ids[r] for r in rows]
+        places: dict[int, int] = {}
+        for j in sorted({j for _, chosen in ways for j, _ in chosen}):
+            before = [places[i] for i in places if yielding[i] == yielding[j]]
+            places[j] = rows.index(yielding[j], max(before, default=-1) + 1)
+        starts = {j: sum(map(len, parts[:place])) // 4 for j, place in places.items()}
+        changes = [sorted((starts[j], len(parts[places[j]]) // 4, self._other(yielding[j], k)) for j, k in chosen)
+                   for _, chosen in ways[1:]]
+        return b"".join(parts), [total - loss for loss, _ in ways], changes
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation, without the space put before its first word."""
@@ -164,8 +187,9 @@ def _added(docs: DataFrame, source: str, kept: list[str], fields: list[StructFie
 
 
 def encode(docs: DataFrame, model_file: str, best: int = 3, text_col: str = "text",
-           ids_out: str = "ids", scores_out: str = "scores") -> DataFrame:
-    """``docs`` with the ids of the best segmentation and the scores of the ``best`` best.
+           ids_out: str = "ids", scores_out: str = "scores", others_out: str = "others") -> DataFrame:
+    """``docs`` with the ``best`` best segmentations: the ids of the first, the scores of all, and where
+    each of the others differs from the first.  :func:`segmentations` gives the ids of all.
 
     An empty text has no ids and one score, 0; a null text gives nulls.  Columns named like an
     output are replaced.
@@ -179,13 +203,30 @@ def encode(docs: DataFrame, model_file: str, best: int = 3, text_col: str = "tex
             ends = np.cumsum([0] + [len(f[0]) // 4 if f else 0 for f in found]).astype(np.int32)
             values = np.frombuffer(b"".join(f[0] for f in found if f), "<i4")
             return [pa.ListArray.from_arrays(pa.array(ends, mask=missing), pa.array(values)),
-                    pa.array([f and f[1] for f in found], pa.list_(pa.float64()))]
+                    pa.array([f and f[1] for f in found], pa.list_(pa.float64())),
+                    pa.array([f and [[dict(zip(CHANGE.names, c)) for c in changes] for changes in f[2]] for f in found],
+                             pa.list_(pa.list_(ARROW_CHANGE)))]
 
         return of_column
 
-    kept = [c for c in docs.columns if c not in (ids_out, scores_out)]
+    kept = [c for c in docs.columns if c not in (ids_out, scores_out, others_out)]
     return _added(docs, text_col, kept, [StructField(ids_out, ArrayType(IntegerType())),
-                                         StructField(scores_out, ArrayType(DoubleType()))], convert)
+                                         StructField(scores_out, ArrayType(DoubleType())),
+                                         StructField(others_out, ArrayType(ArrayType(CHANGE)))], convert)
+
+
+def segmentations(ids: Column, others: Column) -> Column:
+    """``array<array<int>>``: the ids of every segmentation that :func:`encode` found, the best first."""
+    def changed(changes: Column) -> Column:
+        def part(k: Column) -> Column:
+            last, change = F.get(changes, k - 1), F.get(changes, k)
+            start = F.coalesce(last["at"] + last["count"], F.lit(0))
+            kept = F.slice(ids, start + 1, F.coalesce(change["at"], F.size(ids)) - start)
+            return F.concat(kept, F.coalesce(change["ids"], F.array().cast("array<int>")))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(changes)), part))
+
+    return F.concat(F.array(ids), F.transform(others, changed))
 
 
 def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids", text_out: str = "decoded") -> DataFrame:
