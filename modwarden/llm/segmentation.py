@@ -2,9 +2,9 @@
 
 A forward Viterbi pass finds the best score of every prefix.  A search from the end then walks
 backwards; what remains before a position is known exactly from the forward pass, so A* meets whole
-segmentations in order of their score.  No piece spans a space, a line feed or the end of a word
-before a comma or stop, so texts are cut there, each distinct word is searched once, and the N best
-of a text follow from its words.
+segmentations in order of their score.  No piece goes on from other characters to a space, nor spans
+a line feed or the end of a word before a comma or stop, so texts are cut there.  Each distinct word,
+with all spaces before it, is searched once, and the N best of a text follow from its words.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class Segmenter:
                 self.text_of.append(b"")
             else:
                 self.text_of.append(piece.replace(SPACE, " ").encode())
-                if SPACE not in piece[1:] and "\n" not in piece:
+                if SPACE not in piece.lstrip(SPACE) and "\n" not in piece:
                     self.pieces[piece] = (i, model.get_score(i))
         # a tree of characters: what ends at each node, if a piece does, and the nodes after it
         self.tree: dict[str, tuple] = {}
@@ -143,6 +143,8 @@ class Segmenter:
         if len(self.rows) > REMEMBERED:
             self._forget()
         spaced = SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")
+        for _ in range(2):  # matches don't overlap, so every other gap in a run of spaces is left at first
+            spaced = spaced.replace(f"{SPACE} {SPACE}", SPACE + SPACE)
         words = self.cut.sub(r" \g<0>", spaced).split(" ")
         rows = [self.rows[w] if w in self.rows else self._row(w) for w in words if w]
         total = sum(map(self.firsts.__getitem__, rows))
