@@ -4,8 +4,11 @@ Vectors sampled from the table are the medoids of overlapping shards: each vecto
 of its nearest medoids.  Since medoids are sampled in proportion to density, no shard outgrows the
 others.  Every shard builds a flat graph whose edges are pruned so that greedy walks make progress;
 the adjacency lists that a vector has in its shards are united.  A search walks from the medoid and
-from the vector itself to its surroundings and then expands over all vectors in range.  Links are
-verified in double precision, and recall is audited against brute force.
+from the vector itself to its surroundings and then expands over all vectors in range.
+
+A dense group spans many shards, so each vector is searched for in every shard whose medoid lies
+within twice the range, and in those of its nearest medoids.  Each partner counts in its home shard
+alone.  Links are verified in double precision, and recall is audited against brute force.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ ALPHA = 1.2
 SLACK = 0.03
 AUDITED = 256
 QUERIES_AT_ONCE = 512
+GUEST_EDGES = 8
 
 
 def _unit(vectors) -> np.ndarray:
@@ -168,26 +172,46 @@ def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     return vectors.where(F.coalesce(fine, F.lit(False))).select(F.col(id_col).alias("vec_id"), v.alias("vector"))
 
 
-def _deal(nodes: DataFrame, overlap: int) -> DataFrame:
-    """Each node in the shards of its nearest medoids; the nearest is its home."""
-    wanted = min(MOST_MEDOIDS, -(-nodes.count() * overlap // SHARD_ROWS))
+def _medoids(nodes: DataFrame) -> dict[int, np.ndarray]:
+    """Sampled vectors by their length, at least one for any table with rows."""
+    wanted = min(MOST_MEDOIDS, -(-nodes.count() * OVERLAP // SHARD_ROWS))
     sample = nodes.select("vector").orderBy(F.xxhash64("node"), "node").limit(wanted).toPandas().vector
-    medoids = {size: _unit(group) for size, group in sample.groupby(sample.map(len))}
+    return {size: _unit(group) for size, group in sample.groupby(sample.map(len))}
+
+
+def _deal(nodes: DataFrame, medoids: dict[int, np.ndarray], reach: int, least: float) -> DataFrame:
+    """Each node in the shards of its ``reach`` nearest medoids, and of all within twice the range.
+
+    ``rank`` 0 is its home; it belongs to the graphs of the first ``OVERLAP`` and is a guest in others.
+    """
+    near = np.cos(min(np.pi, 2 * np.arccos(np.clip(least, -1, 1)))) - 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = pd.Series(batch.column(2).to_pylist())
             for size, group in vectors.groupby(vectors.map(len)):
-                centres = medoids.get(size, np.ones((1, size)))
-                nearest = np.argsort(-_unit(group) @ centres.T, axis=1, kind="stable")[:, :overlap]
-                rows = pa.array(np.repeat(group.index.to_numpy(), nearest.shape[1]))
-                home = np.tile(np.arange(nearest.shape[1]) == 0, len(group))
+                cosines = _unit(group) @ medoids.get(size, np.ones((1, size))).T
+                order = np.argsort(-cosines, axis=1, kind="stable")
+                row, rank = np.nonzero((np.arange(order.shape[1]) < reach) | (np.take_along_axis(cosines, order, 1) >= near))
+                source = pa.array(group.index.to_numpy()[row])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nearest.ravel() + (size << 32)), pa.array(home), *(c.take(rows) for c in batch.columns)],
-                    ["shard", "home", "node", "copies", "vector"])
+                    [pa.array(order[row, rank] + (size << 32)), pa.array(rank), *(c.take(source) for c in batch.columns)],
+                    ["shard", "rank", "node", "copies", "vector"])
 
     return nodes.select("node", "copies", "vector").mapInArrow(
-        run, "shard long, home boolean, node long, copies long, vector array<double>")
+        run, "shard long, rank long, node long, copies long, vector array<double>")
+
+
+def _with_guests(dealt: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rows of each shard in parts: its graph in every part, its guests in one each, so that no part outgrows others."""
+    guests = dealt.where(F.col("rank") >= OVERLAP)
+    parts = F.broadcast(guests.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("parts")))
+    members = dealt.where(F.col("rank") < OVERLAP).join(edges, "node").join(parts, "shard", "left").select(
+        "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part"),
+        "rank", "node", "copies", "vector", "edges")
+    return members.unionByName(guests.join(parts, "shard").select(
+        "shard", F.pmod(F.xxhash64("node"), "parts").alias("part"), "rank", "node", "copies", "vector",
+        F.array().cast("array<long>").alias("edges")))
 
 
 def _medoid(points: np.ndarray) -> int:
@@ -201,36 +225,47 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "edges": [nodes[e[e >= 0]] for e in edges]})
 
 
-def _search(least: float):
+def _search(least: float, exhaustive: bool):
+    """Links of a part's rows with vectors at home in its shard; ``exhaustive`` compares with each of them."""
     def run(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("node", ignore_index=True)
-        exact, nodes, copies = _unit(shard.vector), shard.node.to_numpy(), shard.copies.to_numpy()
-        points = exact.astype(np.float32)
-        edges = np.full((len(nodes), max(1, *(len(e) for e in shard.edges), 1)), -1)
-        for row, e in enumerate(shard.edges):
-            at = np.minimum(np.searchsorted(nodes, e), len(nodes) - 1)
-            here = at[nodes[at] == e]
+        shard = shard.assign(guest=shard["rank"] >= OVERLAP).sort_values(["guest", "node"], ignore_index=True)
+        exact, nodes = _unit(shard.vector), shard.node.to_numpy()
+        size = int((~shard.guest).sum())
+        weight = np.where(shard["rank"] == 0, shard.copies, 0)
+        points, members = exact.astype(np.float32), nodes[:size]
+        edges = np.full((len(nodes), max(GUEST_EDGES, *(len(e) for e in shard.edges))), -1)
+        for row, e in enumerate(shard.edges[:size]):
+            at = np.minimum(np.searchsorted(members, e), size - 1)
+            here = at[members[at] == e]
             edges[row, :len(here)] = here
-        links, medoid = np.zeros(len(nodes), np.int64), _medoid(points)
+        some = np.arange(0, size, max(1, size // 256))  # where guests enter the graph: the nearest of a few
+        for at in range(size, len(nodes), QUERIES_AT_ONCE):
+            entries = some[np.argsort(-points[at:at + QUERIES_AT_ONCE] @ points[some].T, axis=1)[:, :GUEST_EDGES]]
+            edges[at:at + QUERIES_AT_ONCE, :entries.shape[1]] = entries
+        links, medoid = np.zeros(len(nodes), np.int64), _medoid(points[:size])
         left = right = np.zeros(0, np.int64)
-        homes = np.flatnonzero(shard.home)
-        for at in range(0, len(homes), QUERIES_AT_ONCE):
-            own = homes[at:at + QUERIES_AT_ONCE]
-            query, point = in_range(points, exact, edges, own, medoid, least)
-            np.add.at(links, own[query], copies[point])
+        asking = np.arange(0 if shard.part[0] == 0 else size, len(nodes))
+        for at in range(0, len(asking), QUERIES_AT_ONCE):
+            own = asking[at:at + QUERIES_AT_ONCE]
+            if exhaustive:
+                query, point = np.nonzero(exact[own] @ exact[:size].T >= least)
+                query, point = query[point != own[query]], point[point != own[query]]
+            else:
+                query, point = in_range(points, exact, edges, own, medoid, least)
+            np.add.at(links, own[query], weight[point])
             left, right = spanning_forest(len(nodes), np.concatenate((left, own[query])), np.concatenate((right, point)))
         root = np.arange(len(nodes))
         root[left] = right
-        kept = shard.home.to_numpy() | (root != np.arange(len(nodes)))
-        return pd.DataFrame({"node": nodes, "home": shard.home, "links": links, "root": nodes[root]})[kept]
+        kept = (links > 0) | (root != np.arange(len(nodes)))
+        return pd.DataFrame({"node": nodes, "links": links, "root": nodes[root]})[kept]
 
     return run
 
 
 def audit_recall(nodes: DataFrame, found: DataFrame, least: float) -> float:
     """Share of the links of ``AUDITED`` sampled nodes, as brute force counts them, that ``found`` has."""
-    sample = nodes.join(found.where("home").select("node", "links"), "node").orderBy(
-        F.xxhash64("node", F.lit(1)), "node").limit(AUDITED).toPandas()
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(AUDITED).join(
+        found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").fillna(0, "links").toPandas()
     by_size = {size: (_unit(g.vector), g.node.to_numpy()) for size, g in sample.groupby(sample.vector.map(len))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,23 +289,28 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.9
     Two vectors are linked if their cosine is ``least`` or more; ``component_id`` is the smallest
     id reachable over links.  Equal vectors are searched once and counted as often as they occur.
     Vectors that are null, zero, not finite, or of another length link with nothing.  If the audit
-    finds less than ``recall`` of the links, shards overlap more and the search runs again.
+    finds less than ``recall`` of the links, each vector is searched for in more shards, at last in
+    all and by comparison with every vector there.  No result comes back that fails the audit.
     """
     known = usable(vectors, id_col, vector_col)
     groups = cut_lineage(known.groupBy("vector").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")))
-    overlap = OVERLAP
+    medoids, reach, exhaustive, edges = _medoids(groups), OVERLAP, False, None
     while True:
-        dealt = cut_lineage(_deal(groups, overlap))
-        lists = dealt.groupBy("shard").applyInPandas(_build, "node long, edges array<long>")
-        edges = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-        found = cut_lineage(dealt.join(edges, "node").groupBy("shard").applyInPandas(
-            _search(least), "node long, home boolean, links long, root long"))
-        if overlap >= 4 * OVERLAP or audit_recall(groups, found, least) >= recall:
+        dealt = cut_lineage(_deal(groups, medoids, reach, least))
+        if edges is None:
+            lists = dealt.where(F.col("rank") < OVERLAP).groupBy("shard").applyInPandas(_build, "node long, edges array<long>")
+            edges = cut_lineage(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")))
+        found = cut_lineage(_with_guests(dealt, edges).groupBy("shard", "part").applyInPandas(
+            _search(least, exhaustive), "node long, links long, root long"))
+        if (share := audit_recall(groups, found, least)) >= recall:
             break
-        overlap *= 2
+        if exhaustive:
+            raise RuntimeError(f"the audit finds only {share:.3f} of the links, {recall} are asked for")
+        exhaustive = reach >= max(map(len, medoids.values()))
+        reach *= 4
     roots = connected_components(found.select("node", "root"), "node", "root")
-    nodes = cut_lineage(groups.join(found.where("home").select("node", "links"), "node").join(roots, "node", "left").select(
-        "vector", F.expr("links + copies - 1").alias("n_links"), F.coalesce("root", "node").alias("component_id")))
+    nodes = cut_lineage(groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(roots, "node", "left").select(
+        "vector", F.expr("coalesce(links, 0) + copies - 1").alias("n_links"), F.coalesce("root", "node").alias("component_id")))
     counted = known.join(nodes, "vector").select("vec_id", "n_links", "component_id")
     rest = vectors.select(F.col(id_col).alias("vec_id")).join(counted.select("vec_id"), "vec_id", "left_anti").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"))

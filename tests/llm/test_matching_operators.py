@@ -105,6 +105,19 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_of_a_group_larger_than_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 100)
+    rng = np.random.default_rng(5)
+    rows = np.concatenate([rng.standard_normal(16) + 0.08 * rng.standard_normal((900, 16)), rng.standard_normal((300, 16))])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert np.median(expected[:900]) > 700
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vectors.similar_vectors(table).collect()}
+    assert sum(found.values()) >= 0.99 * expected.sum()
+    assert all(found[i] <= n for i, n in enumerate(expected))
+
+
 def test_archives_give_pages_back(spark, scratch):
     pages = [(0, "http://a.example/\n1", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b.example", None), (3, "u", ""),
              (4, "u", "x\r\n\r\ny" * 30_000), (5, "u", "<p>é</p>")]  # made-up pages
