@@ -1,8 +1,10 @@
 """Personal data in texts: strict patterns, and a classifier trained by weak supervision.
 
 E-mail addresses, IP addresses, card and phone numbers that pass strict patterns always count.
-Other long numbers and hexadecimal strings are candidates.  Labelers of three sorts vote on them:
-patterns, gazetteers (issuer and toll-free prefixes) and the words before the candidate.
+Candidates are other long numbers and hexadecimal strings, strings that mix letters and digits, values
+after words such as "password:", street addresses, and names that begin with a known given name.
+Labelers of three sorts vote on them: patterns, gazetteers (number and key prefixes, countries of
+bank accounts, given names, kinds of streets) and the words before the candidate.
 Expectation maximisation estimates how reliable each labeler is, without any true label, and the
 resulting probabilities train a logistic regression that decides about each candidate.
 """
@@ -25,14 +27,33 @@ EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{20,}+|\(?[0-9](?:[\x20().-]{0,2}[0-9]){8,}+)(?![0-9A-Za-z])"
+
+GIVEN_NAMES = ("(?:James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Daniel|Paul|Mark|George|Peter|Mary|Patricia|"
+               "Jennifer|Linda|Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Anna|Ann|Emma|Laura|Maria|Julia|Hans|Klaus|"
+               "Jürgen|Wolfgang|Stefan|Sabine|Ursula|Petra|Pierre|Jean|Michel|Marie|Sophie|José|Juan|Carlos|Carmen|Ana|Lucía)")
+STREETS = "(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Square|Court|Way)"
+ACCOUNT_COUNTRIES = "(?:AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE|TR)"
+KEY_PREFIXES = "(?:sk|pk|ghp|gho|xox[abp])[_-]"
+
+NUMBER = r"[0-9A-Fa-f]{20,}+|\(?[0-9](?:[\x20().-]{0,2}[0-9]){8,}+"
+ACCOUNT = rf"{ACCOUNT_COUNTRIES}[0-9]{{2}}(?:\x20?[0-9A-Z]{{4}}){{2,7}}(?:\x20?[0-9A-Z]{{1,3}})?"
+MIXED = r"(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[0-9A-Za-z]{8,}+"
+STREET = rf"[0-9]{{1,5}}\x20(?:[A-Z][a-z]++\x20){{1,3}}{STREETS}"
+NAME = rf"{GIVEN_NAMES}(?:\x20[A-Z]\.)?\x20\p{{Lu}}\p{{Ll}}++"
+VALUE = (r"(?<=[\x20=:\"'])(?<=(?i:\b(?:password|passwd|secret|token|key|passport|iban|login|pin)[\"']?\x20?[=:]\x20?[\"']?))"
+         r"[^\s\"',;<>]{4,}+")
+CANDIDATE = (rf"(?<![0-9A-Za-z])(?:(?:{NUMBER}|{ACCOUNT}|{KEY_PREFIXES}[0-9A-Za-z_-]{{10,}}+|{STREET}|{NAME})(?![0-9A-Za-z])"
+             rf"|{VALUE}|{MIXED})")
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 KINDS = ("email", "ip", "card", "phone")
 ADDED = "id"
 
 # Leading digits of card issuers and of toll-free numbers.
 KNOWN_PREFIXES = r"^(?:4|5[1-5]|3[47]|6011|65|35|800|888|877|866)"
-WORDS_FOR = r"(?i)\b(?:token|key|secret|password|card|account|iban|phone|tel|mobile|call|ssn|passport)\b[^\n]{0,12}$"
+# Beginnings of keys and bank accounts, whole addresses and names.
+KNOWN_FORMS = rf"^(?:AKIA|ASIA|AIza|{KEY_PREFIXES}|{ACCOUNT_COUNTRIES}[0-9]{{2}}\x20?[0-9A-Z]{{4}}|{STREET}$|{NAME}$)"
+WORDS_FOR = (r"(?i)\b(?:token|key|secret|password|passwd|login|pin|card|account|iban|phone|tel|mobile|call|ssn|passport|name|address)"
+             r"\b[^\n]{0,12}$")
 WORDS_AGAINST = r"(?i)\b(?:isbn|issn|doi|page|version|build|total|price|order|serial|commit|sha)\b[^\n]{0,12}$"
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
@@ -69,7 +90,8 @@ def _luhn(digits: Column) -> Column:
         doubled = digit * 2 - F.when(digit > 4, 9).otherwise(0)
         return total + F.when(i % 2 == 0, digit).otherwise(doubled)
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10 == 0
+    return F.when(digits == "", False).otherwise(
+        F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10 == 0)
 
 
 def strict_spans(text: Column) -> Column:
@@ -86,7 +108,7 @@ def strict_spans(text: Column) -> Column:
 
 
 def candidates(text: Column, strict: Column) -> Column:
-    """Long numbers and hexadecimal strings that no strict span touches."""
+    """What may be personal data and touches no strict span."""
     taken = F.flatten(F.array(*[strict[k] for k in KINDS]))
     return F.filter(_matches(F.coalesce(text, F.lit("")), CANDIDATE), lambda c: ~F.exists(
         taken, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])))
@@ -101,6 +123,7 @@ def votes(c: Column) -> list[Column]:
         vote(c["value"].rlike(r"^[0-9A-Fa-f]{32,}$") & c["value"].rlike("[A-Fa-f]"), numeric & ~_luhn(digits)),
         vote(c["value"].rlike(r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$"), size > 64),
         vote(digits.rlike(KNOWN_PREFIXES) & (F.length(digits) >= 10) & _luhn(digits), digits.rlike("^(.)\\1*$")),
+        vote(c["value"].rlike(KNOWN_FORMS), c["value"].rlike("^[A-Za-z]?[a-z]+[0-9]{1,4}$")),
         vote(c["before"].rlike(WORDS_FOR), c["before"].rlike(WORDS_AGAINST)),
         vote(c["before"].rlike("[=:#]\\s*[\"']?$"), c["before"].rlike(r"[0-9,.$€%]\s*$")),
     ]
@@ -109,7 +132,7 @@ def votes(c: Column) -> list[Column]:
 def features(c: Column) -> list[Column]:
     """What the final classifier sees of a candidate: its form and surroundings, as 0 and 1."""
     digits = F.length(_digits(c["value"]))
-    flags = [c["value"].rlike("[A-Fa-f]"), c["value"].rlike(r"[\x20().-]"), digits >= 13, digits >= 20,
+    flags = [c["value"].rlike(KNOWN_FORMS), c["value"].rlike("[G-Zg-z]"), c["value"].rlike("[A-Fa-f]"), c["value"].rlike(r"[\x20().-]"), digits >= 13, digits >= 20,
              _luhn(_digits(c["value"])), c["before"].rlike(WORDS_FOR), c["before"].rlike(WORDS_AGAINST), c["before"].rlike("[=:#]\\s*[\"']?$")]
     return [F.coalesce(f.cast("int"), F.lit(0)) for f in flags]
 
