@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modwarden.llm import exact, language, lines, packing, personal_data, segmentation, simhash, vectors, warc
+from modwarden.llm import (
+    divergence, exact, language, lines, packing, personal_data, phrases, secrets, segmentation, simhash, vectors, warc,
+)
 from modwarden.session import cut_lineage, temporary_dir
 from modwarden.sources.tables import read_table
 
@@ -89,3 +91,23 @@ def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, model = read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
     decoded = segmentation.decode(segmentation.encode(docs, model), model)
     return decoded.select("doc_id", "ids", "scores", "others", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and all spans as kind:start:end."""
+    names = F.array(*[F.lit(k) for k in (*secrets.KINDS, secrets.ADDED)])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    strict = F.filter("spans", lambda s: s["kind"] < len(secrets.KINDS))
+    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)],
+        F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the others of its language by how much their words differ, and the ten terms that mark it."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
