@@ -28,8 +28,8 @@ LONGEST = 4
 #: A phrase that a longer one contains goes if the longer one has this share of its occurrences.
 CONTAINED_PERCENT = 80
 SCALE = 2_000_000
-#: Size of the bitmap that tasks get: 64 MB, whatever the size of the input.
-MAP_BITS = 1 << 29
+#: Size of the bitmap that tasks get: 32 MB, whatever the size of the input.
+MAP_BITS = 1 << 28
 SEGMENT_BITS = 1 << 15
 #: What the bitmap says about a phrase, each in a bit of its own.
 FREQUENT, OPENS, CLOSES = range(3)
@@ -214,8 +214,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, lang_col: st
         phrases = grown = cut_lineage(_with_ends(open_pairs, words, floors))
         for length in range(3, LONGEST + 1):
             known = _bitmap(phrases)
-            texts_left = texts.join(floors, "lang", "left_semi")
-            longer = count_phrases(texts_left, length, known).where(F.col("a") >= least)
+            # nothing of a settled language is in the bitmap, so its texts count nothing
+            longer = count_phrases(texts, length, known).where(F.col("a") >= least)
             grown = cut_lineage(_with_ends(longer, words, floors))
             known.destroy()
             phrases = phrases.unionByName(grown)
