@@ -29,7 +29,15 @@ LONGEST_GRAM = 5
 REMEMBERED = 1_000_000
 UNKNOWN = "und"
 
-LETTERS = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(token: str) -> list[str]:
+    """The runs of letters in ``token``; signs like ½ and Ⅷ are numbers and belong to none."""
+    found = WORD.findall(token)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in token).split()
 
 
 @dataclass
@@ -118,7 +126,7 @@ class Scorer:
         """Remember the summed scores, and the number, of the words in each token."""
         known, sizes, owners, counts = [], [], [], np.zeros(len(tokens))
         for row, token in enumerate(tokens):
-            words = LETTERS.findall(token.lower())
+            words = letter_runs(token.lower())
             counts[row] = len(words)
             for found in map(self.word, words):
                 known += found

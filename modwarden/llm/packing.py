@@ -71,7 +71,8 @@ class WordIds:
         for raw in words:
             word = raw.decode("utf-8", "replace")
             run, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if self.PLAIN.fullmatch(run):
+            # lower-casing İ leaves a mark that is no letter, where the splitter cuts
+            if self.PLAIN.fullmatch(run) and run.lower().isalpha():
                 plain.append((raw, run.lower(), mark))
             else:
                 other.append((raw, word))

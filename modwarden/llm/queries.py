@@ -89,7 +89,7 @@ def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best segmentations of every document into vocabulary pieces (the ids of the first, the
     scores of all, and where the others differ), and whether decoding gives the text back."""
     docs, model = read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
-    decoded = segmentation.decode(segmentation.encode(docs, model), model)
+    decoded = segmentation.encode(docs, model, decoded_out="decoded")
     return decoded.select("doc_id", "ids", "scores", "others", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-#: Distinct words whose segmentations a worker process remembers before it starts afresh.
-REMEMBERED = 350_000
+#: Characters of distinct words whose segmentations a worker process remembers before it starts afresh.
+REMEMBERED = 2_500_000
 #: A character without a piece is spelt in bytes, each at the lowest score of any piece less this.
 BYTE_PENALTY = 10.0
 #: Where a segmentation differs from the best: the place of the first id, how many go, and what comes instead.
@@ -32,6 +32,29 @@ CHANGE = StructType([StructField("at", IntegerType()), StructField("count", Inte
 ARROW_CHANGE = pa.struct([("at", pa.int32()), ("count", pa.int32()), ("ids", pa.list_(pa.int32()))])
 
 
+@cache
+def piece_texts(model_file: str) -> list[bytes]:
+    """What each id of a vocabulary stands for; all that decoding needs."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+
+    def text(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[3:5], 16)])
+        if model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+            return b""
+        return model.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return [text(i) for i in range(model.vocab_size())]
+
+
+def joined_pieces(texts: list[bytes], ids: np.ndarray) -> str:
+    """The text of a segmentation, without the space put before its first word."""
+    data = b"".join([texts[i] for i in ids.tolist()])
+    return data[data.startswith(b" "):].decode("utf-8", "replace")
+
+
 class Segmenter:
     """The ``best`` highest-scoring segmentations of words and texts."""
 
@@ -40,16 +63,11 @@ class Segmenter:
 
         model = SentencePieceProcessor(model_file=model_file)
         self.best, self.bytes, self.pieces = best, {}, {}
-        self.text_of: list[bytes] = []
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.text_of.append(bytes([int(piece[3:5], 16)]))
-            elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
-                self.text_of.append(b"")
-            else:
-                self.text_of.append(piece.replace(SPACE, " ").encode())
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 if SPACE not in piece.lstrip(SPACE) and "\n" not in piece:
                     self.pieces[piece] = (i, model.get_score(i))
         # a tree of characters: what ends at each node, if a piece does, and the nodes after it
@@ -69,6 +87,7 @@ class Segmenter:
         self._forget()
 
     def _forget(self) -> None:
+        self.held = 0
         self.rows: dict[str, int] = {}
         self.ids: list[bytes] = []
         self.others: list[bytes] = []  # ids of the segmentations after the best, each with -1 at its end
@@ -127,6 +146,7 @@ class Segmenter:
         self.firsts.append(found[0][0])
         self.gaps.append(found[0][0] - found[1][0] if len(found) > 1 else np.inf)
         row = self.rows[word] = len(self.ids) - 1
+        self.held += len(word)
         return row
 
     def _other(self, row: int, k: int) -> list[int]:
@@ -140,7 +160,7 @@ class Segmenter:
         how each after the first differs from it, as in ``CHANGE``."""
         if not text:
             return b"", [0.0], []
-        if len(self.rows) > REMEMBERED:
+        if self.held > REMEMBERED:
             self._forget()
         spaced = SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")
         for _ in range(2):  # matches don't overlap, so every other gap in a run of spaces is left at first
@@ -164,11 +184,6 @@ class Segmenter:
                    for _, chosen in ways[1:]]
         return b"".join(parts), [total - loss for loss, _ in ways], changes
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a segmentation, without the space put before its first word."""
-        data = b"".join([self.text_of[i] for i in ids.tolist()])
-        return data[data.startswith(b" "):].decode("utf-8", "replace")
-
 
 @cache
 def shared_segmenter(model_file: str, best: int = 3) -> Segmenter:
@@ -189,12 +204,14 @@ def _added(docs: DataFrame, source: str, kept: list[str], fields: list[StructFie
 
 
 def encode(docs: DataFrame, model_file: str, best: int = 3, text_col: str = "text",
-           ids_out: str = "ids", scores_out: str = "scores", others_out: str = "others") -> DataFrame:
+           ids_out: str = "ids", scores_out: str = "scores", others_out: str = "others",
+           decoded_out: str | None = None) -> DataFrame:
     """``docs`` with the ``best`` best segmentations: the ids of the first, the scores of all, and where
     each of the others differs from the first.  :func:`segmentations` gives the ids of all.
 
     An empty text has no ids and one score, 0; a null text gives nulls.  Columns named like an
-    output are replaced.
+    output are replaced.  ``decoded_out`` names one more column for the text that the ids give back;
+    a worker that decodes what it has just encoded needs the memory of one.
     """
     def convert():
         segmenter = shared_segmenter(model_file, best)
@@ -204,17 +221,20 @@ def encode(docs: DataFrame, model_file: str, best: int = 3, text_col: str = "tex
             missing = np.array([f is None for f in found] + [False])
             ends = np.cumsum([0] + [len(f[0]) // 4 if f else 0 for f in found]).astype(np.int32)
             values = np.frombuffer(b"".join(f[0] for f in found if f), "<i4")
+            texts = piece_texts(model_file) if decoded_out else []
+            decoded = [pa.array([f and joined_pieces(texts, np.frombuffer(f[0], "<i4")) for f in found], pa.string())] if decoded_out else []
             return [pa.ListArray.from_arrays(pa.array(ends, mask=missing), pa.array(values)),
                     pa.array([f and f[1] for f in found], pa.list_(pa.float64())),
                     pa.array([f and [[dict(zip(CHANGE.names, c)) for c in changes] for changes in f[2]] for f in found],
-                             pa.list_(pa.list_(ARROW_CHANGE)))]
+                             pa.list_(pa.list_(ARROW_CHANGE))), *decoded]
 
         return of_column
 
-    kept = [c for c in docs.columns if c not in (ids_out, scores_out, others_out)]
+    kept = [c for c in docs.columns if c not in (ids_out, scores_out, others_out, decoded_out)]
     return _added(docs, text_col, kept, [StructField(ids_out, ArrayType(IntegerType())),
                                          StructField(scores_out, ArrayType(DoubleType())),
-                                         StructField(others_out, ArrayType(ArrayType(CHANGE)))], convert)
+                                         StructField(others_out, ArrayType(ArrayType(CHANGE))),
+                                         *([StructField(decoded_out, StringType())] if decoded_out else [])], convert)
 
 
 def segmentations(ids: Column, others: Column) -> Column:
@@ -237,8 +257,8 @@ def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids", text_out:
     Texts come back as they were, but for the mark U+2581, which stands for a space.
     """
     def convert():
-        segmenter = shared_segmenter(model_file)
-        return lambda ids: [pa.array([segmenter.decode(i.values.to_numpy()) if i.is_valid else None for i in ids],
+        texts = piece_texts(model_file)
+        return lambda ids: [pa.array([joined_pieces(texts, i.values.to_numpy()) if i.is_valid else None for i in ids],
                                      pa.string())]
 
     kept = [c for c in encoded.columns if c != text_out]

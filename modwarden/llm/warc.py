@@ -204,7 +204,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archive]:
         store, folder = _store(self.folder)
-        found = store.get_file_info(fs.FileSelector(folder, recursive=True))
+        found = store.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
         return [Archive(f.path, f.size) for f in found
                 if f.is_file and f.size and f.path.endswith((".warc", ".warc.gz")) and "/_pending/" not in f.path]
 
@@ -265,6 +265,8 @@ class WarcSource(DataSource):
         return WarcReader(schema, self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only added to a folder, never replaced: write with mode('append')")
         return WarcWriter(self.options)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import io
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -135,6 +136,15 @@ def test_archives_give_pages_back(spark, scratch):
     assert sorted(r.record_id for r in revisits.collect()) == ["urn:page:3", "urn:page:5"]
 
 
+def test_no_pages_and_no_overwriting(spark, scratch):
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, None, "x")], "page_id long, url string, html string")
+    warc.page_records(pages.limit(0)).write.format("warc").mode("append").save(f"{scratch}/none")
+    assert spark.read.format("warc").load(f"{scratch}/none").count() == 0
+    with pytest.raises(Exception, match="never replaced"):
+        warc.page_records(pages).write.format("warc").mode("overwrite").save(f"{scratch}/none")
+
+
 def test_plain_and_unmeasured_archives_are_read():
     import gzip
 

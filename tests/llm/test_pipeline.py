@@ -31,3 +31,9 @@ def test_stages_keep_clean_documents(spark):
     assert 10 not in kept["SimHash near-dedup"]
     assert kept["personal data"][13].text == "Write to [EMAIL] please"
     assert set(kept["best-fit packing"]) == set(kept["personal data"])
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "web", 9), (2, "...", None, "web", 3), (3, None, None, "web", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [(1, "some text", None, "web", 9)]
