@@ -24,8 +24,14 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label each document with its predicted language; documents without any letter go."""
-    found = language.identify(docs.select(*COLUMNS), language.train(docs))
+    """Label each document with its predicted language; documents without any letter go.
+
+    Where no document has a label to learn from, the others stay without one.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = language.identify(docs.select(*COLUMNS), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
