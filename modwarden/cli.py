@@ -3,6 +3,7 @@
     python -m modwarden.cli moderate-batch  --input MESSAGES --lexicon TERMS --out ROOT [--threshold -0.6]
     python -m modwarden.cli moderate-stream --topic PATH --lexicon TERMS --out ROOT --checkpoint PATH
     python -m modwarden.cli harvest         --data DIR --topic PATH
+    python -m modwarden.cli collect-alerts  --alerts TOPIC --option kafka.bootstrap.servers=HOST --out TABLE --checkpoint PATH
     python -m modwarden.cli alert-counts    --alerts PATH --out ROOT --checkpoint PATH
 
 Table names, the alert topic and the quarantine folder default to folders
@@ -23,6 +24,10 @@ from modwarden.sources.tables import read_table
 from modwarden.streaming import moderate as live
 
 
+def _options(pairs: list[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def _sinks(args) -> ModerationSinks:
     sinks = ModerationSinks.under(args.out)
     for field in ("flagged_table", "normal_table", "alert_topic", "rejects", "staging"):
@@ -31,6 +36,7 @@ def _sinks(args) -> ModerationSinks:
             setattr(sinks, field, value)
     sinks.flagged_name = args.flagged_name
     sinks.normal_name = args.normal_name
+    sinks.alert_format, sinks.alert_options = args.alert_format, _options(args.alert_option)
     return sinks
 
 
@@ -45,6 +51,8 @@ def _common(p: argparse.ArgumentParser) -> None:
     p.add_argument("--staging")
     p.add_argument("--flagged-name", dest="flagged_name", default=FLAGGED_TABLE)
     p.add_argument("--normal-name", dest="normal_name", default=NORMAL_TABLE)
+    p.add_argument("--alert-format", default="text", help="format of the alert topic, e.g. kafka")
+    p.add_argument("--alert-option", action="append", default=[], help="alert topic option key=value (repeatable)")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -65,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--max-files-per-trigger", type=int)
     s.add_argument("--trigger-seconds", type=int, default=30)
     s.add_argument("--once", action="store_true", help="process what is available, then stop")
+    s.add_argument("--ledger", help="table of rows, rejects and delays by batch")
     s.add_argument("--dedupe-horizon", help="publish-time span of the duplicate-delivery state, e.g. '7 days'")
     _common(s)
 
@@ -78,6 +87,15 @@ def build_parser() -> argparse.ArgumentParser:
     a.add_argument("--out", required=True)
     a.add_argument("--checkpoint", required=True)
     a.add_argument("--once", action="store_true")
+
+    c = sub.add_parser("collect-alerts", help="consume the alert queue into a table, each message once")
+    c.add_argument("--alerts", required=True, help="alert topic")
+    c.add_argument("--format", default="kafka")
+    c.add_argument("--option", action="append", default=[], help="source option key=value (repeatable)")
+    c.add_argument("--out", required=True)
+    c.add_argument("--checkpoint", required=True)
+    c.add_argument("--resend-horizon", help="how long sent alerts are remembered, e.g. '1 day'")
+    c.add_argument("--once", action="store_true")
     return parser
 
 
@@ -89,19 +107,22 @@ def main(argv: list[str] | None = None) -> None:
         scorer = moderation.lexicon_scorer(spark.read.schema(LEXICON_TERMS).parquet(args.lexicon))
         moderation.moderate_batch(messages, scorer, _sinks(args), args.batch_id, args.threshold)
     elif args.command == "moderate-stream":
-        options = dict(o.split("=", 1) for o in args.option)
         stream = topics.read_comment_stream(spark, args.topic, fmt=args.format, glob=args.glob,
-                                            max_files_per_trigger=args.max_files_per_trigger, options=options)
+                                            max_files_per_trigger=args.max_files_per_trigger, options=_options(args.option))
         scorer = moderation.lexicon_scorer(spark.read.schema(LEXICON_TERMS).parquet(args.lexicon))
         trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
         q = live.moderate_stream(stream, scorer, _sinks(args), args.checkpoint, args.threshold,
-                                 trigger=trigger, dedupe_horizon=args.dedupe_horizon)
+                                 trigger=trigger, dedupe_horizon=args.dedupe_horizon, ledger=args.ledger)
         q.awaitTermination()
     elif args.command == "harvest":
         rows = harvest.harvest_comments(
             read_table(spark, args.data, "search_responses", schema=SEARCH_RESPONSES_HITS),
             read_table(spark, args.data, "thread_pages", schema=THREAD_PAGES_COMMENTS), args.top)
         topics.append_messages(harvest.comment_messages(rows, harvest.HARVEST_KEYS), args.topic)
+    elif args.command == "collect-alerts":
+        records = topics.read_queue(spark, args.alerts, args.format, _options(args.option))
+        live.collect_alerts_stream(records, args.out, args.checkpoint, {"availableNow": True} if args.once else None,
+                                   args.resend_horizon).awaitTermination()
     elif args.command == "alert-counts":
         alerts = topics.read_flagged_stream(spark, args.alerts)
         trigger = {"availableNow": True} if args.once else None

@@ -25,6 +25,7 @@ from modwarden.session import shared_dir, temporary_dir
 from modwarden.sources import topics
 from modwarden.sources.sinks import write_batch
 from modwarden.sources.tables import read_table, table_path
+from modwarden.streaming import bursts
 from modwarden.streaming import moderate as live
 
 
@@ -442,8 +443,9 @@ _ONCE = {"availableNow": True}
 
 
 def message_stream(spark, data_dir, max_files_per_trigger: int | None = None) -> DataFrame:
-    # As a pattern, the table's path names a single file as well as a folder of part files.
-    return topics.read_comment_stream(spark, f"{table_path(data_dir, 'comment_messages')}*",
+    # As a pattern, the table's path names a single file as well as a folder of part files; the
+    # brackets make it one without letting it match a neighbour with a longer name.
+    return topics.read_comment_stream(spark, f"{table_path(data_dir, 'comment_messages')[:-1]}[t]",
                                       max_files_per_trigger=max_files_per_trigger)
 
 
@@ -475,7 +477,25 @@ def stream_flag_counts_by_video_hour(spark: SparkSession, data_dir: str) -> Data
     q = live.flag_counts_by_video_hour_stream(message_stream(spark, data_dir), _scorer(spark, data_dir),
                                               f"{root}/counts", f"{root}/checkpoint", trigger=_ONCE)
     q.awaitTermination()
-    return live.latest_rows(spark, f"{root}/counts", ["video_id", "window_start"])
+    return live.read_flag_counts(spark, f"{root}/counts")
+
+
+def hate_bursts_by_video_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hate comments on one video, each less than an hour after the one before, kept up to date by a stream."""
+    root = shared_dir(spark, "hate_bursts")
+    q = bursts.hate_bursts_stream(message_stream(spark, data_dir), _scorer(spark, data_dir),
+                                  root, f"{root}/checkpoint", trigger=_ONCE)
+    q.awaitTermination()
+    return bursts.read_bursts(spark, root)
+
+
+def moderation_latency_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the moderation stream until caught up; returns its ledger of rows, rejects and delays by batch."""
+    root = shared_dir(spark, "moderation_latency")
+    q = live.moderate_stream(message_stream(spark, data_dir, max_files_per_trigger=1), _scorer(spark, data_dir),
+                             ModerationSinks.under(root), f"{root}/checkpoint", trigger=_ONCE, ledger=f"{root}/ledger")
+    q.awaitTermination()
+    return live.read_ledger(spark, f"{root}/ledger")
 
 
 def read_flagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:

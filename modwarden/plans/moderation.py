@@ -144,7 +144,7 @@ def moderate_into_sinks(
     flagged, rest = split_routes(staged)
     append_result_table(project_results(flagged), sinks.flagged_table, batch_id)
     append_result_table(project_results(rest), sinks.normal_table, batch_id)
-    append_messages(encode_records(flagged), sinks.alert_topic, sinks.alert_format, sinks.alert_options)
+    append_messages(encode_records(flagged), sinks.alert_topic, sinks.alert_format, sinks.alert_options, key="message_id")
     return staged
 
 
@@ -153,6 +153,12 @@ def read_staged(spark, sinks: ModerationSinks) -> DataFrame:
     return accepted(spark.read.parquet(sinks.staging)).drop("batch_id", "error")
 
 
+def with_alerts(staged: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Every moderated message beside the text of the alert that was consumed for it, null without one."""
+    return staged.join(alerts.select("message_id", F.col("text").alias("alert_text")), "message_id", "left").select(
+        "message_id", "publish_time", "table_name", "score", "sentiment", "alert_text")
+
+
 def moderate_batch(
     messages: DataFrame,
     scorer: Scorer,

@@ -17,6 +17,16 @@ COMMENT_MESSAGES = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
+# A record of a message queue, as its Spark source gives it and as a stored copy keeps it.
+QUEUE_RECORDS = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
 _THUMBNAIL = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("width", T.LongType()),

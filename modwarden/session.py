@@ -54,6 +54,15 @@ def temporary_dir(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder`` that a finished write left there; none if it does not exist."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    done = store.globStatus(context._jvm.org.apache.hadoop.fs.Path(path, "*/_SUCCESS")) or []
+    return sorted(f.getPath().getParent().getName() for f in done)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and forget how it was computed.
 

@@ -13,6 +13,8 @@ times: a late or old comment is moderated like a new one.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -22,7 +24,9 @@ from modwarden.functions.timestamps import parse_comment_time
 from modwarden.operators.messages import decode_comments
 from modwarden.operators.routing import HATE_THRESHOLD
 from modwarden.plans.moderation import ModerationSinks, Scorer, moderate_into_sinks, score_comments
+from modwarden.sources import topics
 from modwarden.sources.sinks import write_batch
+from modwarden.streaming.summaries import Summaries
 
 
 def unique_messages(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def unique_messages(stream: DataFrame, dedupe_horizon: str | None = None) -> Dat
     return stream.dropDuplicates(["message_id"])
 
 
-def _start(frame, checkpoint: str, trigger: dict | None, output_mode: str | None = None) -> StreamingQuery:
+def start_query(frame, checkpoint: str, trigger: dict | None, output_mode: str | None = None) -> StreamingQuery:
     writer = frame.option("checkpointLocation", checkpoint)
     if output_mode:
         writer = writer.outputMode(output_mode)
@@ -47,6 +51,7 @@ def moderate_stream(
     threshold: float = HATE_THRESHOLD,
     trigger: dict | None = None,
     dedupe_horizon: str | None = None,
+    ledger: str | None = None,
 ) -> StreamingQuery:
     """Continuously moderate the input topic into the flagged table, alert topic and normal table.
 
@@ -55,18 +60,43 @@ def moderate_stream(
     :func:`modwarden.plans.moderation.moderate_into_sinks`, keyed by the
     batch id: a batch replayed after a restart overwrites its own table
     partitions, so table rows are neither lost nor repeated.
+
+    ``ledger`` names a table that gets one row per batch once its table rows are complete: how
+    many it added and rejected, and how long after their publication (:func:`batch_figures`).
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         moderate_into_sinks(decode_comments(batch, dedupe=False), scorer, sinks, batch_id, threshold)
+        if ledger:
+            staged = batch.sparkSession.read.parquet(f"{sinks.staging}/batch_id={batch_id}")
+            write_batch(batch_figures(staged, time.time_ns() // 1000), ledger, batch_id)
 
     frame = unique_messages(messages, dedupe_horizon).writeStream.foreachBatch(process)
-    return _start(frame, checkpoint, trigger)
+    return start_query(frame, checkpoint, trigger)
+
+
+def batch_figures(staged: DataFrame, written_micros: int) -> DataFrame:
+    """``rows, rejects, written_at, avg_seconds, max_seconds`` of one batch's scored rows, rejects included.
+
+    The seconds run from a message's publication to ``written_micros``; they are null without rows.
+    """
+    ok = F.col("error").isNull()
+    waited = F.when(ok, written_micros - F.unix_micros("publish_time"))
+    return staged.agg(
+        F.count_if(ok).alias("rows"), F.count_if(~ok).alias("rejects"),
+        F.timestamp_micros(F.lit(written_micros)).alias("written_at"),
+        (F.avg(waited) / 1e6).alias("avg_seconds"), (F.max(waited) / 1e6).alias("max_seconds"))
 
 
-def _log_updates(log: str, keep: str | None = None):
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """One row per batch of :func:`moderate_stream`; a replayed batch has replaced its own."""
+    return spark.read.parquet(ledger).select(F.col("batch_id").cast("long").alias("batch_id"), "rows", "rejects", "written_at",
+                                             "avg_seconds", "max_seconds")
+
+
+def _log_updates(log: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(keep) if keep else batch, log, batch_id)
+        write_batch(batch, log, batch_id)
     return process
 
 
@@ -85,35 +115,57 @@ def latest_rows(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
 def flag_counts_by_video_hour_stream(
     messages: DataFrame,
     scorer: Scorer,
-    log: str,
+    folder: str,
     checkpoint: str,
     threshold: float = HATE_THRESHOLD,
     trigger: dict | None = None,
     dedupe_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Live comments and hate comments per (video, hour of comment time).
+    """Live comments and hate comments per (video, hour of comment time), kept in ``folder``.
 
-    A stateful streaming aggregation in update mode: every trigger writes
-    the groups it changed to ``log`` (see :func:`latest_rows`).  There is
-    no watermark on comment time, because a comment published days late
-    must still count in its own hour.
+    There is no watermark on comment time, because a comment published days late must still count
+    in its own hour.  Each batch is decoded, scored and summed up by itself (see
+    :mod:`modwarden.streaming.summaries`), so a lexicon of any size can score it.
     """
-    decoded = decode_comments(unique_messages(messages, dedupe_horizon), dedupe=False)
-    # Rejected messages and unparseable times have no hour; they fall into the null
-    # window, which is dropped when written.  Filtering before the aggregation
-    # instead would be inlined into the scan and decode every payload twice.
-    scored = score_comments(decoded, scorer, threshold, keep_rejects=True)
-    ts = parse_comment_time("timestamp")
-    counts = (
-        scored.select("video_id", ts.alias("ts"), "sentiment", F.col("error").isNull().alias("ok"))
-        .groupBy("video_id", F.window("ts", "1 hour").alias("w"))
-        .agg(F.count_if("ok").cast("bigint").alias("comments"),
-             F.count_if(F.col("ok") & (F.col("sentiment") == "hate")).cast("bigint").alias("hate"))
-        .select("video_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "comments", "hate")
-    )
-    return _start(counts.writeStream.foreachBatch(_log_updates(log, "window_start IS NOT NULL")),
-                  checkpoint, trigger, "update")
+    hours = flag_counts(folder)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Rejected messages and unparseable times have no hour; they fall into the null
+        # window, which the reader leaves out.  Filtering before the aggregation
+        # instead would be inlined into the scan and decode every payload twice.
+        scored = score_comments(decode_comments(batch, dedupe=False), scorer, threshold, keep_rejects=True)
+        ok = F.col("error").isNull()
+        hour = F.floor(F.unix_seconds(parse_comment_time("timestamp")) / 3600)
+        hours.add(scored.select("video_id", F.timestamp_seconds(hour * 3600).alias("window_start"),
+                                F.timestamp_seconds((hour + 1) * 3600).alias("window_end"), ok.cast("long").alias("comments"),
+                                (ok & (F.col("sentiment") == "hate")).cast("long").alias("hate")), batch_id)
+
+    return start_query(unique_messages(messages, dedupe_horizon).writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def flag_counts(folder: str) -> Summaries:
+    return Summaries(folder, ("video_id", "window_start", "window_end"), {"comments": "sum", "hate": "sum"})
+
+
+def read_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``video_id, window_start, window_end, comments, hate``: the current counts."""
+    return flag_counts(folder).read(spark).where("window_start IS NOT NULL")
+
+
+def collect_alerts_stream(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                          resend_horizon: str | None = None) -> StreamingQuery:
+    """Consume the alert topic into ``table``: one typed row per flagged message.
+
+    The moderation stream sends an alert again when it restarts in the middle of a batch.  Alerts
+    with the key of an earlier one are left out; with ``resend_horizon`` (e.g. '1 day') keys are
+    only remembered that long.
+    """
+    alerts = topics.keyed_alerts(records)
+    if resend_horizon:
+        alerts = alerts.withWatermark("sent_at", resend_horizon).dropDuplicatesWithinWatermark(["message_id"])
+    else:
+        alerts = alerts.dropDuplicates(["message_id"])
+    return start_query(alerts.writeStream.foreachBatch(_log_updates(table)), checkpoint, trigger)
 
 
 def alert_counts_by_video_stream(
@@ -143,8 +195,8 @@ def alert_counts_by_video_stream(
     )
     base = checkpoint.rstrip("/")
     return [
-        _start(per_video.writeStream.foreachBatch(_log_updates(f"{log}/alerts")), f"{base}/alerts", trigger, "update"),
-        _start(users.writeStream.foreachBatch(_log_updates(f"{log}/users")), f"{base}/users", trigger, "update"),
+        start_query(per_video.writeStream.foreachBatch(_log_updates(f"{log}/alerts")), f"{base}/alerts", trigger, "update"),
+        start_query(users.writeStream.foreachBatch(_log_updates(f"{log}/users")), f"{base}/users", trigger, "update"),
     ]
 
 
