@@ -3,6 +3,7 @@
     python -m modwarden.cli moderate-batch  --input MESSAGES --lexicon TERMS --out ROOT [--threshold -0.6]
     python -m modwarden.cli moderate-stream --topic PATH --lexicon TERMS --out ROOT --checkpoint PATH
     python -m modwarden.cli harvest         --data DIR --topic PATH
+    python -m modwarden.cli harvest-service --searches TABLE --client MODULE:FACTORY --topic PATH --out FOLDER
     python -m modwarden.cli collect-alerts  --alerts TOPIC --option kafka.bootstrap.servers=HOST --out TABLE --checkpoint PATH
     python -m modwarden.cli alert-counts    --alerts PATH --out ROOT --checkpoint PATH
 
@@ -13,6 +14,7 @@ under ``--out`` and can each be named explicitly.
 from __future__ import annotations
 
 import argparse
+import importlib
 
 from modwarden.operators.routing import FLAGGED_TABLE, HATE_THRESHOLD, NORMAL_TABLE
 from modwarden.plans import harvest, moderation
@@ -82,6 +84,16 @@ def build_parser() -> argparse.ArgumentParser:
     h.add_argument("--topic", required=True, help="input topic folder to append to")
     h.add_argument("--top", type=int, default=10)
 
+    w = sub.add_parser("harvest-service", help="crawl the top videos of stored searches from the live comment service")
+    w.add_argument("--searches", required=True, help="search_responses table (Parquet)")
+    w.add_argument("--client", required=True, help="module:factory; the factory returns fetch(video_id, token) -> (page_json, next_token)")
+    w.add_argument("--topic", required=True, help="input topic to append to")
+    w.add_argument("--format", default="text")
+    w.add_argument("--option", action="append", default=[], help="topic option key=value (repeatable)")
+    w.add_argument("--out", required=True, help="new folder for the service's answers and the report")
+    w.add_argument("--top", type=int, default=10)
+    w.add_argument("--requests-at-once", type=int, default=harvest.REQUESTS_AT_ONCE)
+
     a = sub.add_parser("alert-counts", help="keep live alert counts per video from the alert topic")
     a.add_argument("--alerts", required=True)
     a.add_argument("--out", required=True)
@@ -119,6 +131,11 @@ def main(argv: list[str] | None = None) -> None:
             read_table(spark, args.data, "search_responses", schema=SEARCH_RESPONSES_HITS),
             read_table(spark, args.data, "thread_pages", schema=THREAD_PAGES_COMMENTS), args.top)
         topics.append_messages(harvest.comment_messages(rows, harvest.HARVEST_KEYS), args.topic)
+    elif args.command == "harvest-service":
+        module, factory = args.client.split(":")
+        responses = spark.read.schema(SEARCH_RESPONSES_HITS).parquet(args.searches)
+        harvest.harvest_from_service(responses, getattr(importlib.import_module(module), factory), args.out, args.topic, args.top,
+                                     args.requests_at_once, args.format, _options(args.option)).write.parquet(f"{args.out}/report")
     elif args.command == "collect-alerts":
         records = topics.read_queue(spark, args.alerts, args.format, _options(args.option))
         live.collect_alerts_stream(records, args.out, args.checkpoint, {"availableNow": True} if args.once else None,

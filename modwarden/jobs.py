@@ -18,7 +18,7 @@ from modwarden.functions.timestamps import parse_comment_time
 from modwarden.operators import classifier, crawl, messages, reviews, routing, search, threads
 from modwarden.operators.routing import HATE_THRESHOLD, split_routes
 from modwarden.operators.scoring import term_occurrences
-from modwarden.plans import harvest, moderation, reports, upsert
+from modwarden.plans import corrections, harvest, moderation, reports, upsert
 from modwarden.plans.moderation import ModerationSinks
 from modwarden.schemas import COMMENT_FIELDS, SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
 from modwarden.session import shared_dir, temporary_dir
@@ -286,6 +286,14 @@ def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.predict_hate(model, accepted)
 
 
+def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moderate the backlog, then move every message whose review contradicts its label to the other table."""
+    _, staged = _moderated_into_sinks(spark, data_dir, "review_decisions")
+    decided = corrections.decide(staged, _review_labels(spark, data_dir))
+    corrections.apply_decisions(decided, shared_dir(spark, "corrected_tables"))
+    return decided.select("message_id", "sentiment", "review_label", "final_label", "table_name", "moved")
+
+
 # -- search responses ------------------------------------------------------------------------
 
 def _responses(spark, data_dir) -> DataFrame:

@@ -139,34 +139,49 @@ def latest_crawls(pages: DataFrame) -> DataFrame:
     )
 
 
-PAGE_RESPONSE = "video_id string, page_no int, page_token string, page string"
+PAGE_RESPONSE = "video_id string, page_no int, page_token string, page string, outcome string"
 
 
 def fetch_pages_from_service(videos: DataFrame, client_factory, partitions: int | None = None) -> DataFrame:
-    """Page through a live comment service: ``video_id, page_no, page_token, page`` (raw JSON).
-
-    ``client_factory()`` runs once per task and returns ``fetch(video_id,
-    token) -> (page_json, next_token)``.  Within a video, pages follow the
-    tokens in order (starting from '', stopping at a missing or empty next
-    token or a token already seen); videos are spread over tasks and paged
-    in parallel.  Pages stream out one at a time, so a long crawl never sits
-    in memory.  Parse ``page`` with ``from_json(THREAD_PAGES items)``.
+    """Page through a live comment service: a row per answered request, then one that says how it ended.
+
+    ``client_factory()`` runs once per task and returns ``fetch(video_id, token) -> (page_json,
+    next_token)``.  A video's pages follow the tokens from '' on, one request at a time; videos are
+    spread over tasks.  The closing row has no page, and the ``outcome``:
+
+    * ``complete``: the last page named no next one;
+    * ``failed``: a request raised an error.  Pages answered before stay, other videos go on;
+    * ``loop``: the next token had been sent before.  None is sent twice.
+
+    Pages stream out one at a time, so a long crawl never sits in memory.  Write the result before
+    using it twice: every evaluation asks the service again.
     """
     import pandas as pd
 
+    def pages_of(fetch, video: str):
+        token, sent, page_no = "", set(), 0
+        while token not in sent:
+            sent.add(token)
+            try:
+                page, following = fetch(video, token)
+            except Exception:
+                yield video, page_no, token, None, "failed"
+                return
+            yield video, page_no, token, page, None
+            page_no += 1
+            if not following:
+                yield video, page_no, None, None, "complete"
+                return
+            token = following
+        yield video, page_no, None, None, "loop"
+
     def crawl_partition(batches):
         fetch = client_factory()
+        columns = [field.split()[0] for field in PAGE_RESPONSE.split(", ")]
         for batch in batches:
             for video in batch["video_id"]:
-                token, seen, page_no = "", set(), 0
-                while True:
-                    seen.add(token)
-                    page, nxt = fetch(video, token)
-                    yield pd.DataFrame({"video_id": [video], "page_no": [page_no],
-                                        "page_token": [token], "page": [page]})
-                    if not nxt or nxt in seen:
-                        break
-                    token, page_no = nxt, page_no + 1
+                for row in pages_of(fetch, video):
+                    yield pd.DataFrame([row], columns=columns)
 
     ids = videos.select("video_id").where("video_id IS NOT NULL").distinct()
     if partitions:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modwarden.functions.timestamps import parse_comment_time
 from modwarden.operators import crawl, threads
@@ -11,6 +12,8 @@ from modwarden.operators.messages import encode_comments
 from modwarden.operators.routing import HATE_THRESHOLD, label_sentiment
 from modwarden.operators.search import take_top_videos
 from modwarden.plans.moderation import Scorer, clean_comments
+from modwarden.schemas import ALERT_MESSAGE, COMMENT_FIELDS, THREAD_PAGES_COMMENTS
+from modwarden.sources.topics import append_messages, read_messages
 
 # A crawl's chosen videos and pages meet in so many places, since both may be many.
 FETCH_SALTS = 16
@@ -46,6 +49,67 @@ def harvest_comments(responses: DataFrame, pages: DataFrame, n: int = 10,
     )
 
 
+#: Requests to the comment service that run at the same time; each task works through its own videos.
+REQUESTS_AT_ONCE = 64
+
+
+def harvest_from_service(responses: DataFrame, client_factory, folder: str, topic: str, n: int = 10,
+                         requests_at_once: int = REQUESTS_AT_ONCE, fmt: str = "text", options: dict | None = None) -> DataFrame:
+    """Crawl the top ``n`` videos of every search from the live service and publish their comments to ``topic``.
+
+    Returns ``video_id, pages, comments, outcome``: how each crawl went (see
+    :func:`modwarden.operators.crawl.fetch_pages_from_service`).  The answers are stored under
+    ``folder`` first, so that counting and publishing never ask the service again and a lost
+    executor publishes nothing twice.
+    """
+    spark = responses.sparkSession
+    videos = take_top_videos(responses, n).select("video_id")
+    crawl.fetch_pages_from_service(videos, client_factory, requests_at_once).write.parquet(f"{folder}/answers")
+    answers = spark.read.parquet(f"{folder}/answers")
+
+    items = F.from_json("page", T.StructType([THREAD_PAGES_COMMENTS["items"]]))["items"]
+    pages = answers.where("page IS NOT NULL").select(F.col("page_no").alias("page_id"), "video_id", items.alias("items"))
+    comments = threads.flatten_comment_threads(pages)
+    append_messages(comment_messages(comments, []), topic, fmt, options)
+
+    ended = answers.where("outcome IS NOT NULL").select("video_id", F.col("page_no").cast("long").alias("pages"), "outcome")
+    counts = comments.groupBy("video_id").agg(F.count("*").alias("comments"))
+    return ended.join(counts, "video_id", "left").select(
+        "video_id", "pages", F.coalesce("comments", F.lit(0)).cast("long").alias("comments"), "outcome")
+
+
+def lost_comments(expected: DataFrame, topic: DataFrame) -> DataFrame:
+    """Comments that fewer messages of ``topic`` hold than there should be.
+
+    Messages carry no ids, so comments are told apart by their six fields, null equal to null.
+    Returns the fields, ``expected``, ``found`` and ``lost``.  ``topic`` has one JSON message per
+    row in ``value``; messages that are no comment are ignored.
+    """
+    fields = T.StructType([*(f for f in ALERT_MESSAGE if f.name in COMMENT_FIELDS), T.StructField("unreadable", T.StringType())])
+    message = F.from_json(F.col("value").cast("string"), fields, {"columnNameOfCorruptRecord": "unreadable"})
+    sent = topic.select(message.alias("m")).where("m IS NOT NULL AND m.unreadable IS NULL").select("m.*")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = expected.select(*COMMENT_FIELDS, one.alias("expected"), none.alias("found")).unionByName(
+        sent.select(*COMMENT_FIELDS, none.alias("expected"), one.alias("found")))
+    # grouping treats nulls as equal and combines the copies of a comment within each task
+    counted = both.groupBy(*COMMENT_FIELDS).agg(F.sum("expected").alias("expected"), F.sum("found").alias("found"))
+    return counted.withColumn("lost", F.col("expected") - F.col("found")).where("lost > 0")
+
+
+def republish_lost_comments(expected: DataFrame, topic: str, folder: str, fmt: str = "text", options: dict | None = None) -> DataFrame:
+    """Append every comment to ``topic`` as often as :func:`lost_comments` misses it; returns what was lost.
+
+    The losses are stored under ``folder`` before anything is sent, since sending changes the
+    topic they are read from.
+    """
+    spark = expected.sparkSession
+    lost_comments(expected, read_messages(spark, topic, fmt, options)).write.parquet(f"{folder}/lost")
+    lost = spark.read.parquet(f"{folder}/lost")
+    each = lost.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "lost")))
+    append_messages(comment_messages(each, []), topic, fmt, options)
+    return lost
+
+
 def comment_messages(comments: DataFrame, keys: list[str]) -> DataFrame:
     """``keys..., value``: one JSON message per comment for the input topic."""
     return encode_comments(comments, keys)

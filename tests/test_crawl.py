@@ -1,13 +1,16 @@
-from collections import defaultdict
+import json
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 import models
 from paths import data
 from modwarden.operators import crawl, threads
 from modwarden.plans import harvest
-from modwarden.schemas import THREAD_PAGES
+from modwarden.schemas import COMMENT_FIELDS, SEARCH_RESPONSES_HITS, THREAD_PAGES
+from modwarden.sources import topics
 from modwarden.sources.tables import read_table
 
 T0 = datetime(2026, 3, 2)
@@ -73,16 +76,49 @@ def test_flatten_counts_threads_plus_kept_replies(spark):
     assert flat.where("reply_pos = 0").count() == threads.extract_top_level_comments(pages).count()
 
 
-def test_live_paging_with_a_fake_service(spark):
+def made_up_service():
+    """Made-up service: 'a' has three pages, 'loop' comes back to its second, 'broken' fails at its third."""
+    chain = {"": "p1", "p1": "p2", "p2": None}
+
     def factory():
-        # Made-up service: three pages per video, the last without a next token.
-        chain = {"": "p1", "p1": "p2", "p2": None}
+        asked = set()
 
         def fetch(video, token):
-            return f'{{"video": "{video}", "token": "{token}"}}', chain[token]
+            if (video, token) in asked or video == "gone" or (video, token) == ("broken", "p2"):
+                raise RuntimeError("service error")
+            asked.add((video, token))
+            comment = {"snippet": {"textDisplay": f"{video} {token}", "authorChannelId": {"value": "u"}}}
+            thread = {"id": token, "snippet": {"totalReplyCount": 1, "topLevelComment": comment}, "replies": {"comments": [comment]}}
+            following = "p1" if (video, token) == ("loop", "p2") else "" if video == "short" else chain[token]
+            return json.dumps({"items": [thread]}), following
+
         return fetch
 
-    videos = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "video_id string")
-    rows = crawl.fetch_pages_from_service(videos, factory, partitions=2).collect()
-    got = sorted((r.video_id, r.page_no, r.page_token) for r in rows)
-    assert got == [(v, i, t) for v in "ab" for i, t in enumerate(["", "p1", "p2"])]
+    return factory
+
+
+def test_service_crawl_isolates_failures_and_publishes_each_comment_once(spark, scratch):
+    videos = ["a", "loop", "broken", "gone", "short", None, "a"]
+    hits = [{"id": {"kind": "youtube#video", "videoId": v}, "snippet": {"title": "t"}} for v in videos]
+    searches = [json.dumps({"search_id": i, "keyword": "k", "items": hits}) for i in range(2)]
+    responses = spark.createDataFrame([(s,) for s in searches], "s string").select(F.from_json("s", SEARCH_RESPONSES_HITS).alias("r")).select("r.*")
+    report = harvest.harvest_from_service(responses, made_up_service(), f"{scratch}/crawl", f"{scratch}/topic", requests_at_once=2)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("a", 3, 6, "complete"), ("broken", 2, 4, "failed"), ("gone", 0, 0, "failed"), ("loop", 3, 6, "loop"), ("short", 1, 2, "complete")]
+    sent = [json.loads(r.value) for r in spark.read.text(f"{scratch}/topic").collect()]
+    assert len(sent) == 18 and Counter(m["video_id"] for m in sent) == {"a": 6, "broken": 4, "loop": 6, "short": 2}
+    assert {m["text"] for m in sent if m["video_id"] == "broken"} == {"broken ", "broken p1"}
+
+
+def test_lost_comments_are_published_until_none_is_missing(spark, scratch):
+    rows = [("t", "twice\r\nlost", "n", None, "p", "v")] * 3 + [("t", "kept", None, "u", None, None), (None,) * 6, (None,) * 6]
+    comments = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in COMMENT_FIELDS))
+    arrived = spark.createDataFrame([rows[0], rows[3], rows[4], ("other", "x", None, None, None, None)], comments.schema)
+    topics.append_messages(harvest.comment_messages(arrived, []), f"{scratch}/topic")
+    spark.createDataFrame([("no json",)], "value string").write.mode("append").text(f"{scratch}/topic")
+    lost = harvest.republish_lost_comments(comments, f"{scratch}/topic", f"{scratch}/first")
+    assert sorted((r.text, r.expected, r.found, r.lost) for r in lost.collect() if r.text) == [(rows[0][1], 3, 1, 2)]
+    assert [(r.expected, r.found, r.lost) for r in lost.collect() if not r.text] == [(2, 1, 1)]
+    before = spark.read.text(f"{scratch}/topic").count()
+    assert harvest.republish_lost_comments(comments, f"{scratch}/topic", f"{scratch}/second").count() == 0
+    assert spark.read.text(f"{scratch}/topic").count() == before == 8
