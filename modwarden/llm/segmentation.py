@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 
 SPACE = "▁"
 #: Characters of distinct words whose segmentations a worker process remembers before it starts afresh.
-REMEMBERED = 2_500_000
+REMEMBERED = 4_000_000
 #: A character without a piece is spelt in bytes, each at the lowest score of any piece less this.
 BYTE_PENALTY = 10.0
 #: Where a segmentation differs from the best: the place of the first id, how many go, and what comes instead.
@@ -89,9 +89,8 @@ class Segmenter:
     def _forget(self) -> None:
         self.held = 0
         self.rows: dict[str, int] = {}
+        self.names: list[str] = []
         self.ids: list[bytes] = []
-        self.others: list[bytes] = []  # ids of the segmentations after the best, each with -1 at its end
-        self.scores: list[tuple[float, ...]] = []
         self.firsts: list[float] = []
         self.gaps: list[float] = []  # from the best score to the next
 
@@ -139,21 +138,54 @@ class Segmenter:
         return out
 
     def _row(self, word: str) -> int:
-        found = self.word(word)
-        self.ids.append(np.array(found[0][1], "<i4").tobytes())
-        self.others.append(np.array([i for _, ids in found[1:] for i in (*ids, -1)], "<i4").tobytes())
-        self.scores.append(tuple(score for score, _ in found))
-        self.firsts.append(found[0][0])
-        self.gaps.append(found[0][0] - found[1][0] if len(found) > 1 else np.inf)
+        """Remember the best segmentation of ``word``, its score, and how much the next one loses.
+
+        That takes the forward pass alone; most words of a text never need their other segmentations.
+        Of equally good ones, that with the longest last piece is the best.
+        """
+        n = len(word)
+        first, second = [0.0] + [-np.inf] * n, [-np.inf] * (n + 1)
+        back: list[tuple] = [()] * (n + 1)
+
+        for start in range(n):
+            nodes, lead, runner_up = self.tree, first[start], second[start]
+            for end in range(start + 1, n + 1):
+                if (node := nodes.get(word[end - 1])) is None:
+                    break
+                ids, score, nodes = node
+                if ids:
+                    found = lead + score
+                    if found > first[end]:
+                        second[end] = max(first[end], runner_up + score)
+                        first[end], back[end] = found, (start, ids)
+                    elif found > second[end]:
+                        second[end] = found
+            if word[start] not in self.pieces:
+                spelt = tuple(self.bytes[b] for b in word[start].encode())
+                score = len(spelt) * self.byte_score
+                found = lead + score
+                if found > first[start + 1]:
+                    second[start + 1] = max(first[start + 1], runner_up + score)
+                    first[start + 1], back[start + 1] = found, (start, spelt)
+                elif found > second[start + 1]:
+                    second[start + 1] = found
+        ids, at = [], n
+        while at:
+            at, piece = back[at]
+            ids += piece[::-1]
+        self.names.append(word)
+        self.ids.append(np.array(ids[::-1], "<i4").tobytes())
+        self.firsts.append(first[n])
+        self.gaps.append(first[n] - second[n])
         row = self.rows[word] = len(self.ids) - 1
-        self.held += len(word)
+        self.held += n
         return row
 
-    def _other(self, row: int, k: int) -> list[int]:
-        """Ids of the segmentation of a word that has ``k`` better ones."""
-        ids = np.frombuffer(self.others[row], "<i4")
-        ends = np.flatnonzero(ids < 0)
-        return ids[ends[k - 2] + 1 if k > 1 else 0:ends[k - 1]].tolist()
+    def _ways(self, row: int) -> list[tuple[float, list[int]]]:
+        """What each of the best segmentations of a remembered word loses against the first, and its ids."""
+        best = np.frombuffer(self.ids[row], "<i4").tolist()
+        others = [(max(self.firsts[row] - score, 0.0), ids) for score, ids in self.word(self.names[row]) if ids != best]
+        return [(0.0, best), *others[:self.best - 1]]
 
     def text(self, text: str) -> tuple[bytes, list[float], list[list[tuple[int, int, list[int]]]]]:
         """Ids of the best segmentation, as little-endian 32-bit bytes, the scores of the best ones, and
@@ -170,17 +202,18 @@ class Segmenter:
         total = sum(map(self.firsts.__getitem__, rows))
         # only the words with the least to lose can differ in one of the best segmentations
         yielding = heapq.nsmallest(self.best - 1, rows, key=self.gaps.__getitem__)
+        choices = [self._ways(r) for r in yielding]
         ways: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for j, r in enumerate(yielding):
-            ways = sorted((loss + self.firsts[r] - score, (*chosen, (j, k)) if k else chosen)
-                          for loss, chosen in ways for k, score in enumerate(self.scores[r]))[:self.best]
+        for j, choice in enumerate(choices):
+            ways = sorted((loss + more, (*chosen, (j, k)) if k else chosen)
+                          for loss, chosen in ways for k, (more, _) in enumerate(choice))[:self.best]
         parts = [self.ids[r] for r in rows]
         places: dict[int, int] = {}
         for j in sorted({j for _, chosen in ways for j, _ in chosen}):
             before = [places[i] for i in places if yielding[i] == yielding[j]]
             places[j] = rows.index(yielding[j], max(before, default=-1) + 1)
         starts = {j: sum(map(len, parts[:place])) // 4 for j, place in places.items()}
-        changes = [sorted((starts[j], len(parts[places[j]]) // 4, self._other(yielding[j], k)) for j, k in chosen)
+        changes = [sorted((starts[j], len(parts[places[j]]) // 4, choices[j][k][1]) for j, k in chosen)
                    for _, chosen in ways[1:]]
         return b"".join(parts), [total - loss for loss, _ in ways], changes
 
