@@ -37,7 +37,7 @@ VALUE = re.compile(rf"""(?<![A-Za-z])(?:(?:{PASSWORD})\x20{{1,3}}is\x20{{1,3}}|(
 STEMS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "login", "pin")
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-VALUES = "array<struct<start:int,end:int,value:string>>"
+VALUES = "array<struct<start:int,end:int,value:string,free:boolean>>"
 
 
 def names_credential(text: str) -> bool:
@@ -52,22 +52,21 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
-def named_values(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, str]]:
-    """``(start, end, value)`` of what follows a credential's name and touches no span of ``taken``."""
+def named_values(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, str, bool]]:
+    """``(start, end, value, free)`` of what follows a credential's name; ``free`` if it touches no span of ``taken``."""
     found, passed = [], 0
     for m in VALUE.finditer(text) if names_credential(text) else ():
         start, end = m.span(1)
         while passed < len(taken) and taken[passed][2] <= start:
             passed += 1
         near = takewhile(lambda span: span[0] < end, islice(taken, passed, None))
-        if all(span[2] <= start for span in near):
-            found.append((start, end, m[1]))
+        found.append((start, end, m[1], all(span[2] <= start for span in near)))
     return found
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    value = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+    value = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("free", pa.bool_())]))
     as_dicts = lambda rows, names: [dict(zip(names, row)) for row in rows]
     for batch in batches:
         strict, named = [], []
@@ -75,7 +74,7 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py()
             spans = strict_spans(text)
             strict.append(as_dicts(spans, ("start", "kind", "end")))
-            named.append(as_dicts(named_values(text, spans), ("start", "end", "value")))
+            named.append(as_dicts(named_values(text, spans), ("start", "end", "value", "free")))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(strict, span), pa.array(named, value)], ["doc_id", "strict", "named"])
 
 
@@ -110,11 +109,14 @@ def guess_costs(values: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, least_bits: float = LEAST_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, spans`` for every document: ``start, kind, end`` of each secret by start, then kind.
-
-    Kinds 0 to 2 are the strict ones of ``KINDS``; 3 is a value that is hard to guess and touches
-    none of them.  Places count code points, the end is exclusive.  A null text is empty and has no
-    spans.  Rows that share an id or a text are searched one by one; an empty table gives an empty result.
+    """``doc_id, spans, credentials`` for every document.
+
+    ``spans`` has ``start, kind, end`` of each secret by start, then kind.  Kinds 0 to 2 are the
+    strict ones of ``KINDS``; 3 is a value that is hard to guess and touches none of them.
+    ``credentials`` has ``start, end, bits`` of every value after a credential's name, those of the
+    strict kinds included: how hard each is to guess tells keys from placeholders.  Places count
+    code points, the end is exclusive.  A null text is empty and has no spans.  Rows that share an
+    id or a text are searched one by one; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -122,10 +124,12 @@ def find_secrets(docs: DataFrame, least_bits: float = LEAST_BITS, id_col: str =
     # the rows are stored by now, so their numbers stay the same
     rows = found.withColumn("row", F.monotonically_increasing_id())
     values = rows.select("row", F.explode("named").alias("v")).select("row", "v.*")
-    if values.isEmpty():
-        return found.select("doc_id", F.col("strict").alias("spans"))
-    hard = cut_lineage(guess_costs(values, texts).where(F.col("bits") >= least_bits).select("value"))
+    costs = cut_lineage(guess_costs(values, texts))
+    secret = F.col("free") & (F.col("bits") >= least_bits)
     span = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")
-    added = values.join(hard, "value").groupBy("row").agg(F.collect_list(span).alias("added"))
-    spans = F.when(F.col("added").isNull(), F.col("strict")).otherwise(F.array_sort(F.concat("strict", "added")))
-    return rows.join(added, "row", "left").select("doc_id", spans.alias("spans"))
+    rated = values.join(costs, "value").groupBy("row").agg(
+        F.collect_list(F.when(secret, span)).alias("added"), F.collect_list(F.struct("start", "end", "bits")).alias("credentials"))
+    none = F.array().cast("array<struct<start:int,end:int,bits:double>>")
+    return rows.join(rated, "row", "left").select(
+        "doc_id", F.when(F.col("added").isNull(), F.col("strict")).otherwise(F.array_sort(F.concat("strict", "added"))).alias("spans"),
+        F.coalesce(F.array_sort("credentials"), none).alias("credentials"))
