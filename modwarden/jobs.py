@@ -20,12 +20,12 @@ from modwarden.operators.routing import HATE_THRESHOLD, split_routes
 from modwarden.operators.scoring import term_occurrences
 from modwarden.plans import corrections, harvest, moderation, reports, upsert
 from modwarden.plans.moderation import ModerationSinks
-from modwarden.schemas import COMMENT_FIELDS, SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
+from modwarden.schemas import COMMENT_FIELDS, REVIEW_LABELS, SEARCH_RESPONSES_HITS, THREAD_PAGES_COMMENTS, THREAD_PAGES_INDEX
 from modwarden.session import shared_dir, temporary_dir
 from modwarden.sources import topics
 from modwarden.sources.sinks import write_batch
 from modwarden.sources.tables import read_table, table_path
-from modwarden.streaming import bursts
+from modwarden.streaming import alert_reviews, bursts
 from modwarden.streaming import moderate as live
 
 
@@ -450,10 +450,17 @@ def upsert_crawled_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 _ONCE = {"availableNow": True}
 
 
+def _stream_path(data_dir: str, name: str) -> str:
+    """A stored table as a stream's source.
+
+    As a pattern, the path names a single file as well as a folder of part files; the brackets
+    make it one without letting it match a neighbour with a longer name.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def message_stream(spark, data_dir, max_files_per_trigger: int | None = None) -> DataFrame:
-    # As a pattern, the table's path names a single file as well as a folder of part files; the
-    # brackets make it one without letting it match a neighbour with a longer name.
-    return topics.read_comment_stream(spark, f"{table_path(data_dir, 'comment_messages')[:-1]}[t]",
+    return topics.read_comment_stream(spark, _stream_path(data_dir, "comment_messages"),
                                       max_files_per_trigger=max_files_per_trigger)
 
 
@@ -497,6 +504,16 @@ def hate_bursts_by_video_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return bursts.read_bursts(spark, root)
 
 
+def alert_review_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments and reviews read as streams until caught up; returns every hate alert with its reviews so far."""
+    root = shared_dir(spark, "alert_reviews")
+    labels = spark.readStream.schema(REVIEW_LABELS).parquet(_stream_path(data_dir, "review_labels"))
+    for q in alert_reviews.alert_status_streams(message_stream(spark, data_dir), labels, _scorer(spark, data_dir),
+                                                root, f"{root}/checkpoint", trigger=_ONCE):
+        q.awaitTermination()
+    return alert_reviews.read_alert_status(spark, root)
+
+
 def moderation_latency_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the moderation stream until caught up; returns its ledger of rows, rejects and delays by batch."""
     root = shared_dir(spark, "moderation_latency")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -152,28 +153,37 @@ def score_with_service(
     client_factory: Callable[[], SentimentClient],
     text_col: str = "clean_text",
     out_col: str = "score",
+    calls_at_once: int = 8,
+    attempts: int = 1,
 ) -> DataFrame:
     """Score each text with an external service; a failed call leaves ``score`` null.
 
-    ``client_factory`` runs once per task on the executor and returns a
-    callable ``text -> score``.  Each text is sent as plain text; any
-    exception affects only that row.  Failing to create the client fails
-    the task.  The UDF is marked non-deterministic so that Spark neither
-    re-orders nor duplicates calls across branches of the plan; persist or
-    stage the result before fanning it out to several sinks so each
-    comment is billed once.
+    ``client_factory`` runs once per task on the executor and returns a callable ``text -> score``
+    that several threads may use: each task keeps up to ``calls_at_once`` calls under way, so the
+    time is not spent waiting for one answer after the other.  Each text is sent as plain text, and
+    once if several rows of a batch have it.  A call that raises is repeated until ``attempts`` are
+    used up; then only the rows with its text stay without a score.  Failing to create the client
+    fails the task.  The UDF is marked non-deterministic so that Spark neither re-orders nor
+    duplicates calls across branches of the plan; persist or stage the result before fanning it out
+    to several sinks so each comment is billed once.
     """
 
     @F.pandas_udf(T.DoubleType())
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         client = client_factory()
-        for texts in batches:
-            out = []
-            for t in texts:
+
+        def score(text: str) -> float | None:
+            for _ in range(attempts):
                 try:
-                    out.append(None if t is None else float(client(t)))
+                    return float(client(text))
                 except Exception:
-                    out.append(None)
-            yield pd.Series(out, dtype="float64")
+                    continue
+            return None
+
+        with ThreadPoolExecutor(calls_at_once) as pool:
+            for texts in batches:
+                distinct = texts.dropna().unique()
+                scores = dict(zip(distinct, pool.map(score, distinct)))
+                yield pd.Series([scores.get(t) for t in texts], dtype="float64")
 
     return df.withColumn(out_col, _score.asNondeterministic()(F.col(text_col)))

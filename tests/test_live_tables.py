@@ -11,7 +11,7 @@ from modwarden.plans import moderation
 from modwarden.plans.moderation import ModerationSinks
 from modwarden.sources import topics
 from modwarden.sources.tables import read_table
-from modwarden.streaming import bursts
+from modwarden.streaming import alert_reviews, bursts
 from modwarden.streaming import moderate as live
 from modwarden.streaming.summaries import Summaries
 from paths import data
@@ -94,3 +94,29 @@ def test_live_counts_with_a_large_lexicon_equal_the_small_one(spark, scratch):
     run_in_batches(spark, scratch, lambda s: live.flag_counts_by_video_hour_stream(s, large, f"{scratch}/t", f"{scratch}/c", trigger=ONCE))
     expected = jobs.stream_flag_counts_by_video_hour(spark, data("odd"))
     assert sorted(map(repr, live.read_flag_counts(spark, f"{scratch}/t").collect())) == sorted(map(repr, expected.collect()))
+
+
+@pytest.mark.parametrize("reviews_first", [True, False])
+def test_alert_status_does_not_depend_on_which_stream_is_ahead(spark, scratch, reviews_first):
+    scorer = moderation.lexicon_scorer(spark.createDataFrame([("vile", -5, True)], "term string, weight int, active boolean"))
+    payloads = [(1, "vile a"), (2, "vile b"), (3, "kind"), (1, "vile a")]
+    messages = spark.createDataFrame(payloads, "message_id long, text string").select(
+        "message_id", F.timestamp_seconds(F.col("message_id") * 100).alias("publish_time"),
+        F.to_json(F.struct("text", F.lit("v").alias("video_id"))).cast("binary").alias("data"))
+    labels = [(1, 1, " HATE ", 150), (2, 1, "normal", 160), (3, 1, "spam", 170), (4, 3, "hate", 10), (5, 1, "hate", 160), (6, 1, "normal", 90)]
+    reviews = spark.createDataFrame(labels, "label_id long, message_id long, label string, s long").select(
+        "label_id", "message_id", F.lit("r").alias("reviewer"), "label", F.timestamp_seconds("s").alias("reviewed_at"), F.lit(None).cast("string").alias("note"))
+
+    def run():
+        topic = topics.read_comment_stream(spark, f"{scratch}/m")
+        decisions = spark.readStream.schema(reviews.schema).parquet(f"{scratch}/r")
+        for q in alert_reviews.alert_status_streams(topic, decisions, scorer, f"{scratch}/t", f"{scratch}/c", trigger=ONCE):
+            q.awaitTermination()
+
+    first = (messages.limit(0), reviews.where("label_id % 2 = 0")) if reviews_first else (messages, reviews.limit(0))
+    for m, r in (first, (messages, reviews.where("label_id % 2 = 1") if reviews_first else reviews)):
+        m.write.mode("append").parquet(f"{scratch}/m")
+        r.write.mode("append").parquet(f"{scratch}/r")
+        run()
+    found = sorted((r.message_id, r.video_id, r.reviews, r.wait_seconds, r.decision) for r in alert_reviews.read_alert_status(spark, f"{scratch}/t").collect())
+    assert found == [(1, "v", 4, -10.0, "hate"), (2, "v", 0, None, None)]

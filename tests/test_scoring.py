@@ -76,6 +76,27 @@ def test_service_scorer_keeps_failed_rows(spark):
     assert [r.sentiment for r in labelled] == ["hate", "NA", "hate"]
 
 
+def test_service_calls_overlap_are_repeated_and_not_duplicated(spark):
+    def factory():
+        # Made-up service: it answers once three calls wait, and each text fails at first.
+        import threading
+
+        together, seen = threading.Barrier(3, timeout=20), []
+
+        def score(t):
+            seen.append(t)
+            together.wait()
+            if seen.count(t) == 1:
+                raise RuntimeError("made-up service failure")
+            return float(len(t)) + seen.count(t) / 10
+        return score
+
+    rows = [("a",), ("bb",), (None,), ("ccc",), ("a",), ("bb",)]
+    df = spark.createDataFrame(rows, "clean_text string").coalesce(1)
+    found = scoring.score_with_service(df, factory, calls_at_once=3, attempts=2).collect()
+    assert [(r.clean_text, r.score) for r in found] == [("a", 1.2), ("bb", 2.2), (None, None), ("ccc", 3.2), ("a", 1.2), ("bb", 2.2)]
+
+
 def test_scorer_plan_has_no_python(spark):
     df = jobs.score_sentiment(spark, data("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
