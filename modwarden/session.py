@@ -81,6 +81,7 @@ def recommended_conf() -> dict[str, str]:
       joins on a hot video are split at run time.
     * RocksDB state store: the streams keep per-message and per-group
       state that outgrows executor memory on a large topic.
+    * Checkpoints of tables that are no longer used are removed.
     """
     return {
         "spark.sql.session.timeZone": "UTC",
@@ -90,6 +91,7 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
