@@ -47,14 +47,19 @@ def read_queue(spark: SparkSession, topic: str, fmt: str = "kafka", options: dic
     return reader.schema(QUEUE_RECORDS).load(topic)
 
 
-def record_id() -> Column:
-    """What tells the messages of a topic apart: their key or, without one, their place in the topic."""
+def record_id(records: DataFrame) -> Column:
+    """What tells the messages of a topic apart: their key or, without one, their place in the topic.
+
+    Where records have no key column at all, the place is a number with the partition in its upper 16 bits.
+    """
+    if "key" not in records.columns:
+        return F.shiftleft(F.col("partition").cast("bigint"), 47) + F.col("offset")
     return F.coalesce(F.col("key").cast("string"), F.concat_ws("/", F.lit(""), "partition", "offset"))
 
 
 def queue_messages(records: DataFrame) -> DataFrame:
     """Queue records as ``message_id, publish_time, data``; records with equal keys are one message."""
-    return records.select(record_id().alias("message_id"), F.col("timestamp").alias("publish_time"),
+    return records.select(record_id(records).alias("message_id"), F.col("timestamp").alias("publish_time"),
                           F.col("value").alias("data"))
 
 
@@ -100,7 +105,7 @@ def read_flagged_stream(spark: SparkSession, topic: str, max_files_per_trigger:
 def keyed_alerts(records: DataFrame) -> DataFrame:
     """``message_id`` and the typed result of each record of an alert topic."""
     alert = F.from_json(F.col("value").cast("string"), ALERT_MESSAGE)
-    return records.select(record_id().alias("message_id"), "timestamp", alert.alias("m")).select(
+    return records.select(record_id(records).alias("message_id"), "timestamp", alert.alias("m")).select(
         "message_id", F.col("timestamp").alias("sent_at"), "m.*")
 
 
