@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from modwarden.functions import text
 from modwarden.functions.timestamps import parse_comment_time
-from modwarden.operators import classifier, crawl, messages, reviews, routing, search, threads
+from modwarden.operators import accounts, classifier, crawl, messages, near_copies, reviews, routing, search, threads
 from modwarden.operators.routing import HATE_THRESHOLD, split_routes
 from modwarden.operators.scoring import term_occurrences
 from modwarden.plans import corrections, harvest, moderation, reports, upsert
@@ -220,6 +220,16 @@ def repeated_comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_comment_texts(_staged(_scored(spark, data_dir), ["user_id", "clean_text"]))
 
 
+def scorer_coverage_by_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = moderation.clean_comments(messages.decode_comments(_messages(spark, data_dir)))
+    return reports.scorer_coverage_by_script(_staged(_scorer(spark, data_dir)(cleaned), ["text", "clean_text", "hits", "score"]))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = moderation.clean_comments(messages.decode_comments(_messages(spark, data_dir)))
+    return accounts.coordinated_accounts(_staged(cleaned, ["user_id", "clean_text"]))
+
+
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active lexicon term: messages containing it and total occurrences (zeros listed)."""
     scorer = _scorer(spark, data_dir)
@@ -286,6 +296,11 @@ def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.predict_hate(model, accepted)
 
 
+def missed_hate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = _staged(_scored(spark, data_dir), ["message_id", "clean_text", "sentiment"])
+    return near_copies.missed_hate_copies(labelled, _review_labels(spark, data_dir))
+
+
 def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderate the backlog, then move every message whose review contradicts its label to the other table."""
     _, staged = _moderated_into_sinks(spark, data_dir, "review_decisions")

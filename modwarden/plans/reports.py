@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modwarden.functions.scripts import main_script
 from modwarden.functions.timestamps import parse_comment_time, utc_day, utc_hour
 from modwarden.operators.messages import REJECT_REASONS
+from modwarden.operators.routing import HATE_THRESHOLD
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++):
 # 2% keeps each estimate within 10% at five standard deviations.
@@ -213,3 +215,17 @@ SELECT min(message_id) AS first_message_id, count(*) AS copies,
 FROM (SELECT DISTINCT message_id, publish_time, data FROM comment_messages)
 GROUP BY data HAVING count(*) >= 2
 """
+
+
+def scorer_coverage_by_script(scored: DataFrame, threshold: float = HATE_THRESHOLD) -> DataFrame:
+    """Where moderation is blind: per writing system, comments that cleaning leaves without letters (``emptied``)
+    and those of which the lexicon knows no word (``unmatched``), beside all ``comments`` and ``hate``."""
+    readable = F.col("clean_text").rlike(r"\p{L}")
+    return (
+        scored.select(main_script(F.col("text")).alias("script"), readable.alias("readable"), "hits", "score")
+        .groupBy("script")
+        .agg(F.count("*").alias("comments"),
+             _count_if(~F.col("readable")).alias("emptied"),
+             _count_if(F.col("readable") & (F.col("hits") == 0)).alias("unmatched"),
+             _count_if(F.col("score") <= threshold).alias("hate"))
+    )
