@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modwarden.llm.columns import let
+from modwarden.llm.columns import let, running
 
 # Quantifiers are possessive wherever nothing after them could need what they took: the matches
 # are the same, and long runs cost neither stack nor repeated scans.
@@ -61,20 +61,16 @@ SPAN = "struct<start:int,end:int,value:string,before:string>"
 
 def _matches(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, value, before>>``: leftmost matches that don't overlap, in code points."""
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                        F.right(x["gap"], F.lit(32)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
         pairs = F.zip_with(values, gaps, lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.when(F.size(values) == 0, none).otherwise(F.aggregate(pairs, start, step, lambda s: s["spans"]))
+        return F.when(F.size(values) == 0, F.array().cast(f"array<{SPAN}>")).otherwise(let(pairs, spans))
+
+    def spans(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda end, n: end + n)
+        return F.zip_with(pairs, ends, lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"),
+            F.right(p["gap"], F.lit(32)).alias("before")))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
@@ -110,8 +106,20 @@ def strict_spans(text: Column) -> Column:
 def candidates(text: Column, strict: Column) -> Column:
     """What may be personal data and touches no strict span."""
     taken = F.flatten(F.array(*[strict[k] for k in KINDS]))
-    return F.filter(_matches(F.coalesce(text, F.lit("")), CANDIDATE), lambda c: ~F.exists(
-        taken, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])))
+
+    def free(found: Column) -> Column:
+        # Both sorts of spans by start, strict ones (place -1) first: a candidate touches one if an
+        # earlier one ends after its start, or if the very next span is one that starts before its end.
+        marks = F.array_sort(F.concat(
+            F.transform(taken, lambda s: F.struct(s["start"].alias("start"), F.lit(-1).alias("place"), s["end"].alias("end"))),
+            F.transform(found, lambda c, i: F.struct(c["start"].alias("start"), i.alias("place"), c["end"].alias("end")))))
+        return F.when((F.size(found) == 0) | (F.size(taken) == 0), found).otherwise(let(marks, lambda m: let(
+            running(F.transform(m, lambda s: F.when(s["place"] < 0, s["end"]).otherwise(0)), F.greatest), lambda reached: F.transform(
+                F.filter(m, lambda s, i: (s["place"] >= 0) & (F.get(reached, i) <= s["start"]) & ~F.coalesce(
+                    (F.get(m, i + 1)["place"] < 0) & (F.get(m, i + 1)["start"] < s["end"]), F.lit(False))),
+                lambda s: F.get(found, s["place"])))))
+
+    return let(_matches(F.coalesce(text, F.lit("")), CANDIDATE), free)
 
 
 def votes(c: Column) -> list[Column]:
@@ -206,15 +214,21 @@ def redact(text: Column, strict: Column, added: Column) -> Column:
         return F.transform(found, lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("mark")))
 
-    spans = F.array_sort(F.concat(*[marked(strict[k], k) for k in KINDS], marked(added, ADDED)))
+    def replaced(spans: Column, reached: Column) -> Column:
+        """The text in parts: cutting a short part out of a long text takes as long as reading up to it."""
+        before = lambda i: F.coalesce(F.get(reached, i - 1), F.lit(0))
+
+        def part(at: Column, size: Column) -> Column:
+            last = F.least(at + size, F.size(spans)) - 1
+            base = before(at)
+            return let(F.substring(text, base + 1, F.get(reached, last) - base), lambda near: F.array_join(F.transform(
+                F.sequence(at, last), lambda i: F.when(F.get(spans, i)["start"] < before(i), "").otherwise(F.concat(
+                    F.substring(near, before(i) - base + 1, F.get(spans, i)["start"] - before(i)), F.get(spans, i)["mark"]))), ""))
 
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(
-            s["start"] < state["at"], state["out"]).otherwise(
-            F.concat(state["out"], F.array(between, s["mark"]))).alias("out"))
+        parts = let(F.ceil(F.sqrt(F.size(spans))).cast("int"), lambda size: F.transform(
+            F.sequence(F.lit(0), F.size(spans) - 1, size), lambda at: part(at, size)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(reached, -1) + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rebuilt = F.aggregate(spans, start, step, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(rebuilt)
+    found = F.array_sort(F.concat(*[marked(strict[k], k) for k in KINDS], marked(added, ADDED)))
+    return let(found, lambda spans: F.when(F.size(spans) == 0, text).otherwise(let(
+        running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda reached: replaced(spans, reached))))
