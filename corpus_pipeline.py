@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modwarden.llm import language, lines, packing, personal_data, simhash
 from modwarden.llm.queries import tokenizer_file
-from modwarden.session import cut_lineage, temporary_dir
+from modwarden.session import temporary_dir
 from modwarden.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -50,11 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each piece of personal data by its kind in brackets; every document stays."""
-    model = personal_data.train(cut_lineage(personal_data.find(docs).select("candidates")))
+    folder = f"{temporary_dir(spark, 'personal_data')}/spans"
     spans = docs.select(*COLUMNS, personal_data.strict_spans(F.col("text")).alias("strict"))
-    spans = spans.withColumn("candidates", personal_data.candidates(F.col("text"), F.col("strict")))
-    added = F.filter("candidates", model.accepts)
-    return _with_text(spans, personal_data.redact(F.col("text"), F.col("strict"), added))
+    spans.withColumn("candidates", personal_data.candidates(F.col("text"), F.col("strict"))).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    added = F.filter("candidates", personal_data.train(found).accepts)
+    return _with_text(found, personal_data.redact(F.col("text"), F.col("strict"), added))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
