@@ -273,10 +273,25 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.threshold_sweep(_reviewed(spark, data_dir), _review_labels(spark, data_dir))
 
 
+def _hate_classifier(spark, data_dir):
+    """Trained on the reviewed messages; no other payload is decoded."""
+    labels = _review_labels(spark, data_dir)
+    reviewed = _messages(spark, data_dir).join(labels.select("message_id"), "message_id", "left_semi")
+    return classifier.train_hate_classifier(messages.accepted(messages.decode_comments(reviewed)), labels)
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreviewed accepted messages whose lexicon score lies within 0.1 of the threshold."""
-    return reviews.review_queue(_results(spark, data_dir), read_table(spark, data_dir, "review_labels"),
-                                HATE_THRESHOLD)
+    """Unreviewed accepted messages about which a classifier trained on the reviews is least certain.
+
+    Its score is 1 - 2p for a chance p of hate: 0 where both labels are equally likely.  Messages
+    with p from 0.4 to 0.6 are listed; those with the smallest ``distance`` should be reviewed first.
+    """
+    labels = read_table(spark, data_dir, "review_labels")
+    open_messages = _messages(spark, data_dir).join(labels.select("message_id"), "message_id", "left_anti")
+    scored = moderation.score_comments(messages.decode_comments(open_messages), classifier.classifier_scorer(
+        _hate_classifier(spark, data_dir)), threshold=0.0, keep_rejects=True)
+    staged = _staged(scored, ["message_id", "user_id", "video_id", "score", "sentiment"])
+    return reviews.review_queue(staged, labels, threshold=0.0, margin=0.2)
 
 
 def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,10 +305,9 @@ def review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on reviewed messages (ids mod 5 held out), save the model, score every accepted message."""
-    accepted = _accepted(spark, data_dir)
-    model = classifier.train_hate_classifier(accepted, _review_labels(spark, data_dir))
+    model = _hate_classifier(spark, data_dir)
     model.write().overwrite().save(shared_dir(spark, "hate_classifier"))
-    return classifier.predict_hate(model, accepted)
+    return classifier.predict_hate(model, _accepted(spark, data_dir))
 
 
 def missed_hate_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,12 +176,12 @@ def test_publish_lag_against_pandas(spark):
 
 def test_review_queue_and_reviewer_agreement(spark):
     folder = data(FOLDER)
-    scored = jobs._scored(spark, folder).select("message_id", "score").toPandas()
     raw_reviews = read_table(spark, folder, "review_labels").toPandas()
-    near = scored[(scored.score + 0.6).abs() <= 0.1]
-    expected = set(near.message_id) - set(raw_reviews.message_id)
+    chances = {r.message_id: r.p_hate for r in jobs.train_hate_classifier(spark, folder).collect()}
+    expected = {i: abs(1 - 2 * p) for i, p in chances.items() if 0.4 <= p <= 0.6 and i not in set(raw_reviews.message_id)}
     got = jobs.review_queue(spark, folder).collect()
-    assert {r.message_id for r in got} == expected and len(got) == len(expected)
+    assert {r.message_id: r.distance for r in got} == pytest.approx(expected, abs=1e-6) and len(got) == len(expected) > 0
+    assert all(r.sentiment == ("hate" if chances[r.message_id] >= 0.5 else "normal") for r in got)
     final = jobs._review_labels(spark, folder).toPandas()
     v = raw_reviews.assign(label=raw_reviews.label.str.strip().str.lower())
     v = v[v.label.isin(["hate", "normal"])].merge(final, on="message_id")
