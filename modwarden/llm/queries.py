@@ -98,8 +98,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array(*[F.lit(k) for k in (*secrets.KINDS, secrets.ADDED)])
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     strict = F.filter("spans", lambda s: s["kind"] < len(secrets.KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)],
+        "doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(secrets.KINDS)],
         F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
         F.size(F.filter("credentials", lambda c: c["bits"] < secrets.LEAST_BITS)).alias("n_guessable"))
 
