@@ -74,6 +74,18 @@ def test_no_near_copy_is_missed(spark):
     assert {r.message_id: tuple(r)[1:] for r in found.collect()} == want and len(want) > 50
 
 
+def test_only_near_copies_are_compared(spark):
+    # made-up comments that have their longest words in common, beside copies that lack every tenth word
+    rng, rows = random.Random(7), []
+    for size in (6, 9, 14, 19, 20, 31, 32, 70, 250):
+        shared = [f"extraordinary{i}" for i in range(3)]
+        one, other = (shared + [f"{side}{rng.randrange(10 ** 6)}" for _ in range(size - 3)] for side in "ab")
+        rows.append((size, one, other, [w for i, w in enumerate(one) if i % 10 != 5]))
+    found = spark.createDataFrame(rows, "size int, one array<string>, other array<string>, copy array<string>").select(
+        "size", *[F.arrays_overlap(near_copies.match_keys(F.col("one")), near_copies.match_keys(F.col(c))).alias(c) for c in ("other", "copy")])
+    assert {r.size: (r.other, r.copy) for r in found.collect()} == {size: (False, True) for size, *_ in rows}
+
+
 def test_missed_hate_copies_of_stored_messages(spark):
     folder = data("odd")
     labels = {r.message_id: r.review_label for r in reviews.resolve_review_labels(read_table(spark, folder, "review_labels")).collect()}
