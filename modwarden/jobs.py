@@ -477,6 +477,8 @@ def upsert_crawled_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streaming -------------------------------------------------------------------------------
 
 _ONCE = {"availableNow": True}
+#: Each batch costs some seconds besides its rows, so a topic of many small files is read in few batches.
+BATCH_BYTES = 256 << 20
 
 
 def _stream_path(data_dir: str, name: str) -> str:
@@ -488,16 +490,16 @@ def _stream_path(data_dir: str, name: str) -> str:
     return f"{table_path(data_dir, name)[:-1]}[t]"
 
 
-def message_stream(spark, data_dir, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark, data_dir, max_bytes_per_trigger: int | None = None) -> DataFrame:
     return topics.read_comment_stream(spark, _stream_path(data_dir, "comment_messages"),
-                                      max_files_per_trigger=max_files_per_trigger)
+                                      max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def read_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic unchanged into a table (exactly once) and return that table."""
     root = shared_dir(spark, "comment_stream")
     q = (
-        message_stream(spark, data_dir, max_files_per_trigger=1)
+        message_stream(spark, data_dir, max_bytes_per_trigger=BATCH_BYTES)
         .writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
         .trigger(**_ONCE).start(f"{root}/messages")
     )
@@ -546,7 +548,7 @@ def alert_review_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderation_latency_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the moderation stream until caught up; returns its ledger of rows, rejects and delays by batch."""
     root = shared_dir(spark, "moderation_latency")
-    q = live.moderate_stream(message_stream(spark, data_dir, max_files_per_trigger=1), _scorer(spark, data_dir),
+    q = live.moderate_stream(message_stream(spark, data_dir, max_bytes_per_trigger=BATCH_BYTES), _scorer(spark, data_dir),
                              ModerationSinks.under(root), f"{root}/checkpoint", trigger=_ONCE, ledger=f"{root}/ledger")
     q.awaitTermination()
     return live.read_ledger(spark, f"{root}/ledger")

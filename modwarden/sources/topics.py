@@ -70,12 +70,14 @@ def read_comment_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     options: dict | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The input topic as an unbounded stream of raw ``message_id, publish_time, data`` rows.
 
     Nothing is decoded, filtered or deduplicated here.  ``glob`` picks the
-    message files inside ``path``; ``max_files_per_trigger`` bounds each
-    micro-batch (for Kafka pass ``maxOffsetsPerTrigger`` in ``options``).
+    message files inside ``path``; ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` bounds each micro-batch (for Kafka pass
+    ``maxOffsetsPerTrigger`` in ``options``).
     """
     if fmt == "kafka":
         return queue_messages(read_queue(spark, path, fmt, options))
@@ -85,6 +87,8 @@ def read_comment_stream(
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.load(path)
 
 

@@ -86,6 +86,17 @@ def test_ledger_adds_up_and_a_replay_replaces_its_row(spark, scratch):
     assert (empty.rows, empty.rejects, empty.avg_seconds, empty.max_seconds) == (0, 0, None, None)
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    read_table(spark, data("sf0.001"), "comment_messages").repartition(6).write.parquet(f"{scratch}/comment_messages.parquet")
+    read_table(spark, data("sf0.001"), "lexicon_terms").write.parquet(f"{scratch}/lexicon_terms.parquet")
+    [batch] = jobs.moderation_latency_by_batch(spark, scratch).collect()
+    assert batch.rows == jobs.decode_comments(spark, scratch).where("error IS NULL").count()
+    one_by_one = topics.read_comment_stream(spark, f"{scratch}/comment_messages.parquet", max_bytes_per_trigger=1)
+    query = one_by_one.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/c").trigger(**ONCE).start(f"{scratch}/copy")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 5
+
+
 def test_live_counts_with_a_large_lexicon_equal_the_small_one(spark, scratch):
     lexicon = read_table(spark, data("odd"), "lexicon_terms")
     filler = spark.range(60_000).select(F.concat(F.lit("filler"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("term"),
