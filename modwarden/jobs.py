@@ -307,7 +307,8 @@ def train_hate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on reviewed messages (ids mod 5 held out), save the model, score every accepted message."""
     model = _hate_classifier(spark, data_dir)
     model.write().overwrite().save(shared_dir(spark, "hate_classifier"))
-    return classifier.predict_hate(model, _accepted(spark, data_dir))
+    decoded = messages.decode_comments(_messages(spark, data_dir))
+    return _staged(classifier.predict_hate(model, decoded, keep=["error"]), ["message_id", "p_hate", "predicted"])
 
 
 def missed_hate_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ any Spark ML model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -42,11 +44,11 @@ def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
     return Pipeline(stages=[tokens, bigrams, merged, tf, idf, lr])
 
 
-def train_hate_classifier(accepted: DataFrame, review_labels: DataFrame) -> PipelineModel:
-    """Fit on reviewed, accepted messages outside the hold-out set.
+def training_rows(accepted: DataFrame, review_labels: DataFrame) -> DataFrame:
+    """``clean_text, label`` of the reviewed messages outside the hold-out set, one partition per core.
 
-    Classes are weighted by inverse frequency so that a rare 'hate'
-    label still moves the decision boundary.
+    Few of a topic's messages are reviewed, but they come from all of its partitions.  Each pass of
+    the optimiser sends one gradient of all features per partition, so more of them only cost time.
     """
     train = (
         accepted.select("message_id", "text")
@@ -54,10 +56,19 @@ def train_hate_classifier(accepted: DataFrame, review_labels: DataFrame) -> Pipe
         .where(~holdout("message_id"))
         .withColumn("label", (F.col("review_label") == "hate").cast("double"))
     )
+    return _features(train).select("clean_text", "label").repartition(accepted.sparkSession.sparkContext.defaultParallelism)
+
+
+def train_hate_classifier(accepted: DataFrame, review_labels: DataFrame) -> PipelineModel:
+    """Fit on reviewed, accepted messages outside the hold-out set.
+
+    Classes are weighted by inverse frequency so that a rare 'hate'
+    label still moves the decision boundary.
+    """
     # The fit passes over the training rows several times (class share, IDF, then the
     # optimiser), so the cleaned rows are kept for its duration instead of being decoded,
     # joined and cleaned again on every pass.
-    train = _features(train).select("clean_text", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(accepted, review_labels).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         share = train.agg(F.avg("label")).first()[0] or 0.5
         share = min(max(share, 1e-6), 1 - 1e-6)
@@ -69,13 +80,13 @@ def train_hate_classifier(accepted: DataFrame, review_labels: DataFrame) -> Pipe
         train.unpersist()
 
 
-def predict_hate(model: PipelineModel, accepted: DataFrame) -> DataFrame:
-    """``message_id, p_hate, predicted`` for every accepted message."""
-    scored = model.transform(_features(accepted.select("message_id", "text")))
+def predict_hate(model: PipelineModel, accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``message_id, p_hate, predicted`` for every accepted message, and the columns in ``keep``."""
+    scored = model.transform(_features(accepted.select("message_id", "text", *keep)))
     p = vector_to_array("probability")[1]
     return scored.select(
         "message_id", p.alias("p_hate"),
-        F.when(p >= 0.5, "hate").otherwise("normal").alias("predicted"),
+        F.when(p >= 0.5, "hate").otherwise("normal").alias("predicted"), *keep,
     )
 
 

@@ -69,3 +69,16 @@ def test_trained_model_as_moderation_scorer(spark):
     assert len(rows) == messages.accepted(messages.decode_comments(raw)).count()
     assert all(-1.0 <= r.score <= 1.0 for r in rows)
     assert all(r.sentiment == ("hate" if r.score <= -0.6 else "normal") for r in rows)
+
+
+def test_training_needs_no_partition_per_input_file(spark):
+    messages = spark.range(0, 300, 1, 64).select(F.col("id").alias("message_id"), F.lit("made-up comment").alias("text"))
+    rows = classifier.training_rows(messages, messages.select("message_id", F.lit("hate").alias("review_label")))
+    assert rows.count() == 240 and rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_stored_messages_are_decoded_once_for_scoring(spark):
+    scored = jobs.train_hate_classifier(spark, data("sf0.01"))
+    assert "parse_json" not in scored._jdf.queryExecution().executedPlan().toString()
+    accepted = jobs._accepted(spark, data("sf0.01"))
+    assert scored.count() == accepted.count() == scored.join(accepted, "message_id").count()
